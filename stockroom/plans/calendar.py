@@ -45,3 +45,22 @@ def calendar_attributes(days: DataFrame) -> DataFrame:
         month_start(d).alias("month"),
         week_start(d).alias("week"),
         is_weekend(d).alias("is_weekend"))
+
+
+# Reference SQL (DuckDB over the raw tables) ------------------------------------
+
+DIM_DATES_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2018-01-01',
+                                      CAST(CAST(max(_batched_at) AS DATE) AS TIMESTAMP),
+                                      INTERVAL 1 DAY)) AS d FROM shop_orders))
+SELECT date, CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_day_sk,
+  strftime(date, '%a') AS day_name, strftime(date, '%b') AS month_name,
+  CAST(date_trunc('year', date) AS DATE) AS year,
+  CAST(date_trunc('quarter', date) AS DATE) AS quarter,
+  CAST(date_trunc('month', date) AS DATE) AS month,
+  CAST(date_trunc('week', date) AS DATE) AS week,
+  CASE WHEN dayofweek(date) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
+FROM days
+"""

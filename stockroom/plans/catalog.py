@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from stockroom.functions import least_strict, surrogate_key
+from stockroom.plans.staging import STAGED_CTES_SQL as _STAGED, sql_key as _sk
 
 DIM_PRODUCTS_COLUMNS = [
     "product_id", "product_sk", "product_cost", "product_category", "product_name",
@@ -140,3 +141,104 @@ def product_first_seen(products: DataFrame, inventory_items: DataFrame,
             .join(items, "product_id", "left")
             .select("product_id", "first_receipt_at", "first_item_at",
                     least_strict("first_receipt_at", "first_item_at").alias("first_seen_at")))
+
+
+# Reference SQL (DuckDB over the raw tables) ------------------------------------
+
+_MEASURES_SQL = """
+inv AS (
+  SELECT product_id, count(*) AS products_procured,
+    count(inventory_item_sold_at) AS products_ordered,
+    min(inventory_item_created_at) AS product_first_added_at,
+    max(inventory_item_created_at) AS product_last_added_at,
+    min(inventory_item_sold_at) AS product_first_ordered_at,
+    max(inventory_item_sold_at) AS product_last_ordered_at,
+    sum(inventory_item_cost) AS total_product_procurement_cost
+  FROM stage_inventory_items GROUP BY product_id),
+sal AS (
+  SELECT product_id,
+    count(*) FILTER (WHERE order_item_status = 'Complete') AS products_sold_successfully,
+    max(order_item_created_at) FILTER (WHERE order_item_status = 'Complete')
+      AS product_last_sold_successfully_at,
+    count(*) FILTER (WHERE order_item_status = 'Returned') AS products_returned,
+    max(order_item_created_at) FILTER (WHERE order_item_status = 'Returned')
+      AS product_last_returned_at,
+    count(*) FILTER (WHERE order_item_status = 'Cancelled') AS products_cancelled,
+    max(order_item_created_at) FILTER (WHERE order_item_status = 'Cancelled')
+      AS product_last_cancelled_at,
+    sum(order_item_sale_price) FILTER (WHERE order_item_status = 'Complete')
+      AS total_product_revenue
+  FROM stage_order_items GROUP BY product_id)"""
+
+DIM_PRODUCTS_SQL = f"""
+WITH {_STAGED}, {_MEASURES_SQL}
+SELECT p.product_id, {_sk('p.product_id')} AS product_sk, p.product_cost, p.product_category,
+  p.product_name, p.product_brand, p.product_retail_price, p.product_department, p.product_sku,
+  c.distribution_center_name,
+  coalesce(inv.products_procured, 0) AS products_procured,
+  coalesce(inv.products_ordered, 0) AS products_ordered,
+  inv.product_first_added_at, inv.product_last_added_at, inv.product_first_ordered_at,
+  inv.product_last_ordered_at,
+  CAST(coalesce(inv.total_product_procurement_cost, 0) AS DECIMAL(38,2))
+    AS total_product_procurement_cost,
+  coalesce(sal.products_sold_successfully, 0) AS products_sold_successfully,
+  sal.product_last_sold_successfully_at,
+  coalesce(sal.products_returned, 0) AS products_returned, sal.product_last_returned_at,
+  coalesce(sal.products_cancelled, 0) AS products_cancelled, sal.product_last_cancelled_at,
+  CAST(coalesce(sal.total_product_revenue, 0) AS DECIMAL(38,2)) AS total_product_revenue
+FROM stage_products p
+LEFT JOIN stage_distribution_centers c ON p.distribution_center_id = c.distribution_center_id
+LEFT JOIN inv ON p.product_id = inv.product_id
+LEFT JOIN sal ON p.product_id = sal.product_id
+"""
+
+DIM_DISTRIBUTION_CENTERS_SQL = f"""
+WITH {_STAGED}, {_MEASURES_SQL},
+per_center AS (
+  SELECT p.distribution_center_id,
+    sum(inv.products_procured) AS products_procured,
+    sum(inv.products_ordered) AS products_ordered,
+    min(inv.product_first_added_at) AS product_first_added_at,
+    max(inv.product_last_added_at) AS product_last_added_at,
+    min(inv.product_first_ordered_at) AS product_first_ordered_at,
+    max(inv.product_last_ordered_at) AS product_last_ordered_at,
+    sum(inv.total_product_procurement_cost) AS total_product_procurement_cost,
+    sum(sal.products_sold_successfully) AS products_sold_successfully,
+    max(sal.product_last_sold_successfully_at) AS product_last_sold_successfully_at,
+    sum(sal.products_returned) AS products_returned,
+    max(sal.product_last_returned_at) AS product_last_returned_at,
+    sum(sal.products_cancelled) AS products_cancelled,
+    max(sal.product_last_cancelled_at) AS product_last_cancelled_at,
+    sum(sal.total_product_revenue) AS total_product_revenue
+  FROM stage_products p
+  LEFT JOIN inv ON p.product_id = inv.product_id
+  LEFT JOIN sal ON p.product_id = sal.product_id
+  GROUP BY p.distribution_center_id)
+SELECT c.distribution_center_id, {_sk('c.distribution_center_id')} AS distribution_center_sk,
+  c.distribution_center_name, c.distribution_center_location_latitude,
+  c.distribution_center_location_longitude, c.distribution_center_geom,
+  CAST(m.products_procured AS BIGINT) AS products_procured,
+  CAST(m.products_ordered AS BIGINT) AS products_ordered,
+  m.product_first_added_at, m.product_last_added_at, m.product_first_ordered_at,
+  m.product_last_ordered_at,
+  CAST(m.total_product_procurement_cost AS DECIMAL(38,2)) AS total_product_procurement_cost,
+  CAST(m.products_sold_successfully AS BIGINT) AS products_sold_successfully,
+  m.product_last_sold_successfully_at,
+  CAST(m.products_returned AS BIGINT) AS products_returned, m.product_last_returned_at,
+  CAST(m.products_cancelled AS BIGINT) AS products_cancelled, m.product_last_cancelled_at,
+  CAST(m.total_product_revenue AS DECIMAL(38,2)) AS total_product_revenue
+FROM stage_distribution_centers c
+LEFT JOIN per_center m ON c.distribution_center_id = m.distribution_center_id
+"""
+
+PRODUCT_FIRST_SEEN_SQL = f"""
+WITH {_STAGED},
+r AS (SELECT product_id, min(inventory_item_created_at) AS first_receipt_at
+      FROM stage_inventory_items GROUP BY product_id),
+i AS (SELECT product_id, min(order_item_created_at) AS first_item_at
+      FROM stage_order_items GROUP BY product_id)
+SELECT p.product_id, r.first_receipt_at, i.first_item_at,
+  CASE WHEN r.first_receipt_at IS NOT NULL AND i.first_item_at IS NOT NULL
+       THEN least(r.first_receipt_at, i.first_item_at) END AS first_seen_at
+FROM stage_products p LEFT JOIN r USING (product_id) LEFT JOIN i USING (product_id)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from stockroom.functions import surrogate_key
 from stockroom.plans.settings import DEFAULT_SETTINGS, BuildSettings
+from stockroom.plans.staging import STAGED_CTES_SQL as _STAGED, sql_key as _sk
 
 DIM_CUSTOMERS_COLUMNS = [
     "user_id", "user_sk", "user_first_name", "user_last_name", "user_email", "user_age",
@@ -74,3 +75,38 @@ def dim_customers(users: DataFrame, orders: DataFrame, order_items: DataFrame,
         F.coalesce("user_items_purchased", zero).alias("user_items_purchased"),
         F.coalesce(F.col("last_order_at") >= active_since, F.lit(False))
         .alias("is_active_customer"))
+
+
+# Reference SQL (DuckDB over the raw tables) ------------------------------------
+
+DIM_CUSTOMERS_SQL = f"""
+WITH {_STAGED},
+stats AS (
+  SELECT user_id,
+    count(*) FILTER (WHERE order_status = 'Complete') AS completed_orders,
+    max(order_created_at) FILTER (WHERE order_status = 'Complete') AS last_order_completed_at,
+    count(*) FILTER (WHERE order_status = 'Returned') AS returned_orders,
+    max(order_created_at) FILTER (WHERE order_status = 'Returned') AS last_order_returned_at,
+    count(*) FILTER (WHERE order_status = 'Cancelled') AS cancelled_orders,
+    max(order_created_at) FILTER (WHERE order_status = 'Cancelled') AS last_order_cancelled_at,
+    min(order_created_at) AS first_order_at, max(order_created_at) AS last_order_at
+  FROM stage_orders GROUP BY user_id),
+val AS (
+  SELECT user_id, sum(order_item_sale_price) AS ltv, count(*) AS items
+  FROM stage_order_items
+  WHERE order_item_status = 'Complete' AND order_item_created_at >= TIMESTAMP '2026-01-01 00:00:00'
+  GROUP BY user_id)
+SELECT u.user_id, {_sk('u.user_id')} AS user_sk, u.user_first_name, u.user_last_name,
+  u.user_email, u.user_age, u.user_gender, u.user_state, u.user_street_address,
+  u.user_postal_code, u.user_city, u.user_country, u.user_traffic_source, u.user_longitude,
+  u.user_latitude, u.user_created_at,
+  coalesce(s.completed_orders, 0) AS completed_orders, s.last_order_completed_at,
+  coalesce(s.returned_orders, 0) AS returned_orders, s.last_order_returned_at,
+  coalesce(s.cancelled_orders, 0) AS cancelled_orders, s.last_order_cancelled_at,
+  coalesce(s.completed_orders + s.returned_orders + s.cancelled_orders, 0) AS total_orders,
+  s.first_order_at, s.last_order_at,
+  CAST(coalesce(v.ltv, 0) AS DECIMAL(38,2)) AS user_ltv,
+  coalesce(v.items, 0) AS user_items_purchased,
+  coalesce(s.last_order_at >= TIMESTAMP '2026-04-01 00:00:00', false) AS is_active_customer
+FROM stage_users u LEFT JOIN stats s USING (user_id) LEFT JOIN val v USING (user_id)
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from stockroom.functions import date_key, surrogate_key
 from stockroom.plans.catalog import product_first_seen
 from stockroom.plans.settings import DEFAULT_SETTINGS, BuildSettings
+from stockroom.plans.staging import STAGED_CTES_SQL as _STAGED, sql_key as _sk
 
 MONEY = "decimal(38,2)"
 
@@ -275,3 +276,147 @@ def inventory_average_cost_ledger(inventory_items: DataFrame, order_items: DataF
                    F.lit(None).cast(MONEY).alias("avg_cost_at_close"),
                    F.lit(None).cast(MONEY).alias("avg_value_at_close")))
     return active.unionByName(pre)
+
+
+# Reference SQL (DuckDB over the raw tables) ------------------------------------
+# The ledger is stated densely (every product x day, cumulative sums over the
+# dense grid), independently of the sparse-then-fill method above.
+
+_FLOWS_SQL = """
+flows AS (
+  SELECT 'received' AS kind, CAST(inventory_item_created_at AS DATE) AS dt, product_id,
+    distribution_center_id, inventory_item_cost AS cost, product_retail_price AS value
+  FROM stage_inventory_items
+  UNION ALL
+  SELECT 'sold', CAST(i.order_item_created_at AS DATE), i.product_id, p.distribution_center_id,
+    coalesce(u.inventory_item_cost, 0), coalesce(u.product_retail_price, 0)
+  FROM stage_order_items i
+  LEFT JOIN stage_inventory_items u ON i.inventory_item_id = u.inventory_item_id
+  LEFT JOIN stage_products p ON i.product_id = p.product_id
+  WHERE i.order_item_status <> 'Cancelled'
+  UNION ALL
+  SELECT 'returned', CAST(i.order_item_returned_at AS DATE), i.product_id,
+    p.distribution_center_id, coalesce(u.inventory_item_cost, 0),
+    coalesce(u.product_retail_price, 0)
+  FROM stage_order_items i
+  LEFT JOIN stage_inventory_items u ON i.inventory_item_id = u.inventory_item_id
+  LEFT JOIN stage_products p ON i.product_id = p.product_id
+  WHERE i.order_item_status = 'Returned'),
+movements AS (
+  SELECT dt, product_id, distribution_center_id,
+    count(*) FILTER (WHERE kind = 'received') AS units_received,
+    count(*) FILTER (WHERE kind = 'sold') AS units_sold,
+    count(*) FILTER (WHERE kind = 'returned') AS units_returned,
+    CAST(coalesce(sum(cost) FILTER (WHERE kind = 'received'), 0) AS DECIMAL(38,2)) AS cost_received,
+    CAST(coalesce(sum(cost) FILTER (WHERE kind = 'sold'), 0) AS DECIMAL(38,2)) AS cost_sold,
+    CAST(coalesce(sum(cost) FILTER (WHERE kind = 'returned'), 0) AS DECIMAL(38,2)) AS cost_returned,
+    CAST(coalesce(sum(value) FILTER (WHERE kind = 'received'), 0) AS DECIMAL(38,2)) AS value_received,
+    CAST(coalesce(sum(value) FILTER (WHERE kind = 'sold'), 0) AS DECIMAL(38,2)) AS value_sold,
+    CAST(coalesce(sum(value) FILTER (WHERE kind = 'returned'), 0) AS DECIMAL(38,2)) AS value_returned
+  FROM flows WHERE dt IS NOT NULL
+  GROUP BY dt, product_id, distribution_center_id)"""
+
+DAILY_INVENTORY_MOVEMENTS_SQL = f"""
+WITH {_STAGED}, {_FLOWS_SQL}
+SELECT * FROM movements
+"""
+
+_DENSE_SQL = """
+starts AS (
+  SELECT p.product_id, p.distribution_center_id,
+    CAST(least(r.first_receipt_at, i.first_item_at) AS DATE) AS first_seen
+  FROM stage_products p
+  JOIN (SELECT product_id, min(inventory_item_created_at) AS first_receipt_at
+        FROM stage_inventory_items GROUP BY product_id) r USING (product_id)
+  JOIN (SELECT product_id, min(order_item_created_at) AS first_item_at
+        FROM stage_order_items GROUP BY product_id) i USING (product_id)
+  WHERE r.first_receipt_at IS NOT NULL AND i.first_item_at IS NOT NULL),
+grid AS (
+  SELECT s.product_id, s.distribution_center_id, s.first_seen, CAST(g.d AS DATE) AS dt
+  FROM starts s,
+  LATERAL (SELECT unnest(generate_series(CAST(s.first_seen AS TIMESTAMP),
+                                         TIMESTAMP '2026-06-30', INTERVAL 1 DAY)) AS d) g),
+carry AS (
+  SELECT m.product_id, m.distribution_center_id,
+    sum(units_received - units_sold + units_returned) AS u,
+    sum(cost_received - cost_sold + cost_returned) AS c,
+    sum(value_received - value_sold + value_returned) AS v,
+    max(CASE WHEN units_received > 0 THEN m.dt END) AS r,
+    sum(units_received) AS cu, sum(cost_received) AS cc, sum(value_received) AS cv
+  FROM movements m JOIN starts s
+    ON m.product_id = s.product_id AND m.distribution_center_id = s.distribution_center_id
+  WHERE m.dt < s.first_seen GROUP BY ALL),
+dense AS (
+  SELECT g.dt, g.product_id, g.distribution_center_id,
+    coalesce(m.units_received, 0) AS rin, coalesce(m.units_sold, 0) AS rout,
+    coalesce(m.units_returned, 0) AS rback,
+    coalesce(m.units_received - m.units_sold + m.units_returned, 0) AS un,
+    coalesce(m.cost_received - m.cost_sold + m.cost_returned, 0) AS cn,
+    coalesce(m.value_received - m.value_sold + m.value_returned, 0) AS vn,
+    coalesce(m.units_received, 0) AS ur, coalesce(m.cost_received, 0) AS cr,
+    coalesce(m.value_received, 0) AS vr,
+    CASE WHEN m.units_received > 0 THEN g.dt END AS restock,
+    CASE WHEN m.dt IS NOT NULL THEN 1 ELSE 0 END AS active,
+    c.u AS cu0, c.c AS cc0, c.v AS cv0, c.r AS r0, c.cu AS ru0, c.cc AS rc0, c.cv AS rv0
+  FROM grid g
+  LEFT JOIN movements m ON m.dt = g.dt AND m.product_id = g.product_id
+    AND m.distribution_center_id = g.distribution_center_id
+  LEFT JOIN carry c ON c.product_id = g.product_id
+    AND c.distribution_center_id = g.distribution_center_id),
+cum AS (
+  SELECT *,
+    sum(active) OVER w + CASE WHEN cu0 IS NULL THEN 0 ELSE 1 END AS seen,
+    coalesce(cu0, 0) + sum(un) OVER w AS u_close,
+    coalesce(cc0, 0) + sum(cn) OVER w AS c_close,
+    coalesce(cv0, 0) + sum(vn) OVER w AS v_close,
+    coalesce(max(restock) OVER w, r0) AS last_restock,
+    coalesce(ru0, 0) + sum(ur) OVER w AS cum_u,
+    coalesce(rc0, 0) + sum(cr) OVER w AS cum_c,
+    coalesce(rv0, 0) + sum(vr) OVER w AS cum_v
+  FROM dense
+  WINDOW w AS (PARTITION BY product_id, distribution_center_id ORDER BY dt
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+
+FCT_INVENTORY_SNAPSHOTS_SQL = f"""
+WITH {_STAGED}, {_FLOWS_SQL}, {_DENSE_SQL},
+ledger AS (
+  SELECT dt, product_id, distribution_center_id,
+    CASE WHEN seen > 0 THEN u_close - un END AS u_open,
+    CASE WHEN seen > 0 THEN u_close END AS u_close,
+    CASE WHEN seen > 0 THEN last_restock END AS last_restock,
+    rin, rout, rback,
+    CASE WHEN seen > 0 THEN c_close - cn END AS c_open,
+    CASE WHEN seen > 0 THEN c_close END AS c_close,
+    CASE WHEN seen > 0 THEN v_close - vn END AS v_open,
+    CASE WHEN seen > 0 THEN v_close END AS v_close
+  FROM cum)
+SELECT dt, CAST(strftime(dt, '%Y%m%d') AS INTEGER) AS dt_sk,
+  product_id, {_sk('product_id')} AS product_sk,
+  distribution_center_id, {_sk('distribution_center_id')} AS distribution_center_sk,
+  {_sk('dt', 'product_id', 'distribution_center_id')} AS inventory_snapshot_sk,
+  CAST(u_open AS BIGINT) AS total_inventory_in_stock_at_open,
+  CAST(u_close AS BIGINT) AS total_inventory_in_stock_at_close,
+  last_restock AS last_restocked_at,
+  CAST(rin AS BIGINT) AS units_received_today, CAST(rout AS BIGINT) AS units_sold_today,
+  CAST(rback AS BIGINT) AS units_returned_today,
+  CAST(c_open AS DECIMAL(38,2)) AS total_inventory_cost_at_open,
+  CAST(c_close AS DECIMAL(38,2)) AS total_inventory_cost_at_close,
+  CAST(v_open AS DECIMAL(38,2)) AS total_inventory_value_at_open,
+  CAST(v_close AS DECIMAL(38,2)) AS total_inventory_value_at_close,
+  CASE WHEN u_open = 0 THEN 1 ELSE 0 END AS is_out_of_stock,
+  CASE WHEN u_open < 5 THEN 1 ELSE 0 END AS is_low_stock
+FROM ledger
+"""
+
+INVENTORY_AVERAGE_COST_LEDGER_SQL = f"""
+WITH {_STAGED}, {_FLOWS_SQL}, {_DENSE_SQL}
+SELECT dt, product_id, distribution_center_id,
+  CASE WHEN seen > 0 THEN CAST(u_close AS BIGINT) END AS units_at_close,
+  CASE WHEN seen = 0 THEN NULL WHEN cum_u = 0 THEN CAST(0 AS DECIMAL(38,2))
+       ELSE CAST(round(CAST(u_close AS DECIMAL(38,10)) * cum_c / cum_u, 2) AS DECIMAL(38,2)) END
+    AS avg_cost_at_close,
+  CASE WHEN seen = 0 THEN NULL WHEN cum_u = 0 THEN CAST(0 AS DECIMAL(38,2))
+       ELSE CAST(round(CAST(u_close AS DECIMAL(38,10)) * cum_v / cum_u, 2) AS DECIMAL(38,2)) END
+    AS avg_value_at_close
+FROM cum
+"""

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stockroom.functions import date_in_calendar, days_between, minutes_between, surrogate_key
 from stockroom.plans.settings import DEFAULT_SETTINGS, BuildSettings
+from stockroom.plans.staging import (
+    STAGED_CTES_SQL as _STAGED, sql_calendar_date as _cal, sql_key as _sk,
+    sql_minutes as _mins,
+)
 
 FCT_ORDER_ITEMS_COLUMNS = [
     "order_item_id", "order_item_sk", "order_id", "order_sk", "user_id", "user_sk",
@@ -152,3 +156,73 @@ def build_fct_orders(orders: DataFrame, metrics: DataFrame,
         "items_sold", "items_returned", "items_cost", "gross_revenue", "net_revenue",
         profitability(F.col("net_revenue"), F.col("items_cost"), settings.margin)
         .alias("order_derived_status"))
+
+
+# Reference SQL (DuckDB over the raw tables) ------------------------------------
+
+FCT_ORDER_ITEMS_SQL = f"""
+WITH {_STAGED}
+SELECT i.order_item_id, {_sk('i.order_item_id')} AS order_item_sk,
+  i.order_id, {_sk('i.order_id')} AS order_sk, i.user_id, {_sk('i.user_id')} AS user_sk,
+  i.product_id, {_sk('i.product_id')} AS product_sk,
+  i.inventory_item_id, {_sk('i.inventory_item_id')} AS inventory_item_sk,
+  u.distribution_center_id, {_sk('u.distribution_center_id')} AS distribution_center_sk,
+  i.order_item_status, i.order_item_created_at,
+  {_cal('i.order_item_created_at')} AS order_item_created_date,
+  i.order_item_shipped_at,
+  {_mins('i.order_item_created_at', 'i.order_item_shipped_at')} AS time_to_ship_item_mins,
+  i.order_item_delivered_at,
+  {_mins('i.order_item_shipped_at', 'i.order_item_delivered_at')} AS time_to_deliver_item_mins,
+  {_mins('i.order_item_created_at', 'i.order_item_delivered_at')} AS time_to_complete_order_item_mins,
+  i.order_item_returned_at,
+  {_mins('i.order_item_delivered_at', 'i.order_item_returned_at')} AS time_to_return_item_mins,
+  i.order_item_sale_price, u.inventory_item_cost AS order_item_cost_price
+FROM stage_order_items i
+LEFT JOIN stage_inventory_items u ON i.inventory_item_id = u.inventory_item_id
+"""
+
+FCT_ORDERS_SQL = f"""
+WITH {_STAGED},
+metrics AS (
+  SELECT i.order_id,
+    count(*) FILTER (WHERE i.order_item_status = 'Complete') AS items_sold,
+    count(*) FILTER (WHERE i.order_item_status = 'Returned') AS items_returned,
+    sum(u.inventory_item_cost) AS items_cost,
+    sum(i.order_item_sale_price) AS gross_revenue,
+    coalesce(sum(i.order_item_sale_price) FILTER (WHERE i.order_item_status = 'Complete'), 0)
+      AS net_revenue
+  FROM stage_order_items i
+  LEFT JOIN stage_inventory_items u ON i.inventory_item_id = u.inventory_item_id
+  GROUP BY i.order_id),
+seq AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY user_id ORDER BY order_created_at ASC NULLS LAST, order_id ASC) AS n_asc,
+    row_number() OVER (PARTITION BY user_id ORDER BY order_created_at DESC NULLS FIRST, order_id DESC) AS n_desc,
+    lag(order_created_at) OVER (PARTITION BY user_id ORDER BY order_created_at ASC NULLS LAST, order_id ASC) AS prev_at,
+    lead(order_created_at) OVER (PARTITION BY user_id ORDER BY order_created_at ASC NULLS LAST, order_id ASC) AS next_at
+  FROM stage_orders)
+SELECT s.order_id, {_sk('s.order_id')} AS order_sk, s.user_id, {_sk('s.user_id')} AS user_sk,
+  CAST(s.n_asc AS INTEGER) AS user_order_number_asc,
+  CASE WHEN s.n_asc = 1 THEN 1 ELSE 0 END AS is_first_order,
+  CAST(s.n_desc AS INTEGER) AS user_order_number_desc,
+  CASE WHEN s.n_desc = 1 THEN 1 ELSE 0 END AS is_most_recent_order,
+  s.prev_at AS user_previous_order_created_at,
+  CAST(date_diff('day', CAST(s.prev_at AS DATE), CAST(s.order_created_at AS DATE)) AS INTEGER) AS days_since_prior_order,
+  s.next_at AS user_next_order_created_at,
+  CAST(date_diff('day', CAST(s.order_created_at AS DATE), CAST(s.next_at AS DATE)) AS INTEGER) AS days_to_next_order,
+  s.order_status, s.user_gender, s.order_created_at,
+  {_cal('s.order_created_at')} AS order_created_date,
+  s.order_shipped_at, {_mins('s.order_created_at', 's.order_shipped_at')} AS time_to_ship_mins,
+  s.order_delivered_at,
+  {_mins('s.order_shipped_at', 's.order_delivered_at')} AS time_to_deliver_mins,
+  {_mins('s.order_created_at', 's.order_delivered_at')} AS time_to_complete_order_mins,
+  s.order_returned_at,
+  {_mins('s.order_delivered_at', 's.order_returned_at')} AS time_to_return_mins,
+  s.order_num_of_item AS items_ordered, m.items_sold, m.items_returned,
+  CAST(m.items_cost AS DECIMAL(38,2)) AS items_cost,
+  CAST(m.gross_revenue AS DECIMAL(38,2)) AS gross_revenue,
+  CAST(m.net_revenue AS DECIMAL(38,2)) AS net_revenue,
+  CASE WHEN m.net_revenue > 1.2 * m.items_cost THEN 'Successful' ELSE 'Failed' END
+    AS order_derived_status
+FROM seq s LEFT JOIN metrics m ON s.order_id = m.order_id
+"""

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from stockroom.functions import date_in_calendar, minutes_between, surrogate_key
 from stockroom.plans.settings import DEFAULT_SETTINGS, BuildSettings
+from stockroom.plans.staging import (
+    STAGED_CTES_SQL as _STAGED, sql_calendar_date as _cal, sql_key as _sk,
+    sql_minutes as _mins,
+)
 
 FCT_SESSIONS_COLUMNS = [
     "session_id", "session_sk", "user_id", "user_sk", "session_ip_address", "session_city",
@@ -89,3 +93,43 @@ def fct_sessions_from_summary(summary: DataFrame,
 
 def fct_sessions(events: DataFrame, settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
     return fct_sessions_from_summary(session_summary(events), settings)
+
+
+# Reference SQL (DuckDB over the raw tables) ------------------------------------
+
+FCT_SESSIONS_SQL = f"""
+WITH {_STAGED},
+ev AS (SELECT * FROM stage_events WHERE session_id IS NOT NULL),
+entry AS (
+  SELECT * FROM ev WHERE sequence_number = 1
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY event_id) = 1),
+exit_ev AS (
+  SELECT session_id, event_uri AS last_uri, event_type AS last_type, sequence_number AS last_seq
+  FROM ev
+  QUALIFY row_number() OVER (PARTITION BY session_id
+                             ORDER BY sequence_number DESC NULLS LAST, event_id DESC) = 1),
+agg AS (
+  SELECT session_id, min(event_created_at) AS created_at, max(event_created_at) AS ended_at,
+    count(*) AS clicks,
+    count(*) FILTER (WHERE event_type = 'product') AS product_visits,
+    count(*) FILTER (WHERE event_type = 'cart') AS cart_visits,
+    count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+    count(*) FILTER (WHERE event_type = 'cancel') AS cancels
+  FROM ev GROUP BY session_id)
+SELECT e.session_id, {_sk('e.session_id')} AS session_sk, e.user_id, {_sk('e.user_id')} AS user_sk,
+  e.event_ip_address AS session_ip_address, e.city AS session_city, e.state AS session_state,
+  e.postal_code AS session_postal_code, e.browser AS session_browser,
+  e.traffic_source AS session_source, a.created_at AS session_created_at,
+  {_cal('a.created_at')} AS session_created_date, a.ended_at AS session_ended_at,
+  {_mins('a.created_at', 'a.ended_at')} AS session_duration_mins,
+  e.event_uri AS session_event_first_uri, x.last_uri AS session_event_last_uri,
+  a.clicks AS session_clicks, a.product_visits AS session_product_page_visits,
+  a.cart_visits AS session_cart_visits, a.purchases AS session_purchases,
+  a.cancels AS session_canceled_counts,
+  CASE WHEN a.purchases > 0 THEN 'purchase_completed' WHEN a.cart_visits > 0 THEN 'cart_abandoned'
+       WHEN x.last_type = 'cancel' THEN 'cancelled' ELSE 'abandoned' END AS session_result,
+  CASE WHEN e.user_id IS NOT NULL THEN 1 ELSE 0 END AS session_by_logging_in,
+  CASE WHEN x.last_seq = 1 AND x.last_type NOT IN ('cart', 'purchase') THEN 1 ELSE 0 END
+    AS is_bounced_session
+FROM entry e JOIN agg a USING (session_id) JOIN exit_ev x USING (session_id)
+"""

@@ -161,3 +161,133 @@ class Staged:
     @property
     def events(self) -> DataFrame:
         return self._get("web_events")
+
+
+# Reference SQL (DuckDB, over the raw tables as views) -------------------------
+# Each constant states what the staging function above returns, for tests.
+
+def _sql_time(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}"
+        f"(\\.\\d{{1,9}})? UTC') THEN try_strptime(substr({c}, 1, 19), '%Y-%m-%d %H:%M:%S')"
+        f" + to_microseconds(CAST(substr(rpad(coalesce(regexp_extract({c}, '\\.(\\d{{1,9}}) UTC$', 1),"
+        f" ''), 6, '0'), 1, 6) AS BIGINT)) END")
+
+
+def _sql_money(c: str) -> str:
+    return f"CAST(CAST({c} AS VARCHAR) AS DECIMAL(38,2))"
+
+
+def _sql_point(c: str) -> str:
+    pat = "'^POINT ?\\((-?\\d+(?:\\.\\d+)?(?:[eE][-+]?\\d+)?) (-?\\d+(?:\\.\\d+)?(?:[eE][-+]?\\d+)?)\\)$'"
+    return (f"CASE WHEN regexp_matches({c}, {pat}) THEN {{'lon': CAST(regexp_extract({c}, {pat}, 1)"
+            f" AS DOUBLE), 'lat': CAST(regexp_extract({c}, {pat}, 2) AS DOUBLE)}} END")
+
+
+_SQL_STATUS_RANK = ("CASE status WHEN 'Processing' THEN 1 WHEN 'Shipped' THEN 2 "
+                    "WHEN 'Complete' THEN 3 WHEN 'Cancelled' THEN 4 WHEN 'Returned' THEN 5 "
+                    "ELSE 0 END")
+
+
+def _sql_latest(key: str, payload: list[str], by_status: bool = False) -> str:
+    order = ["_batched_at DESC", "_file_source DESC"]
+    if by_status:
+        order.append(f"{_SQL_STATUS_RANK} DESC")
+    order += [f"{c} DESC NULLS LAST" for c in payload]
+    return f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {', '.join(order)}) = 1"
+
+
+STAGE_DISTRIBUTION_CENTERS_SQL = f"""
+SELECT id AS distribution_center_id, name AS distribution_center_name,
+  latitude AS distribution_center_location_latitude,
+  longitude AS distribution_center_location_longitude,
+  {_sql_point('distribution_center_geom')} AS distribution_center_geom, _batched_at, _file_source
+FROM distribution_centers
+{_sql_latest('id', ['id', 'name', 'latitude', 'longitude', 'distribution_center_geom'])}
+"""
+
+STAGE_PRODUCTS_SQL = f"""
+SELECT id AS product_id, cost AS product_cost, category AS product_category,
+  name AS product_name, brand AS product_brand,
+  {_sql_money('retail_price')} AS product_retail_price, department AS product_department,
+  sku AS product_sku, distribution_center_id, _batched_at, _file_source
+FROM products
+{_sql_latest('id', ['id', 'cost', 'category', 'name', 'brand', 'retail_price', 'department', 'sku', 'distribution_center_id'])}
+"""
+
+STAGE_USERS_SQL = f"""
+SELECT id AS user_id, first_name AS user_first_name, last_name AS user_last_name,
+  email AS user_email, age AS user_age, gender AS user_gender, state AS user_state,
+  street_address AS user_street_address, postal_code AS user_postal_code, city AS user_city,
+  country AS user_country, latitude AS user_latitude, longitude AS user_longitude,
+  traffic_source AS user_traffic_source, {_sql_time('created_at')} AS user_created_at,
+  {_sql_point('user_geom')} AS user_geom, _batched_at, _file_source
+FROM shop_users
+{_sql_latest('id', ['id', 'first_name', 'last_name', 'email', 'age', 'gender', 'state', 'street_address', 'postal_code', 'city', 'country', 'latitude', 'longitude', 'traffic_source', 'created_at', 'user_geom'])}
+"""
+
+STAGE_ORDERS_SQL = f"""
+SELECT order_id, user_id, status AS order_status, gender AS user_gender,
+  {_sql_time('created_at')} AS order_created_at, {_sql_time('shipped_at')} AS order_shipped_at,
+  {_sql_time('delivered_at')} AS order_delivered_at,
+  {_sql_time('returned_at')} AS order_returned_at, num_of_item AS order_num_of_item,
+  _batched_at, _file_source
+FROM shop_orders
+{_sql_latest('order_id', ['order_id', 'user_id', 'status', 'gender', 'created_at', 'shipped_at', 'delivered_at', 'returned_at', 'num_of_item'], by_status=True)}
+"""
+
+STAGE_ORDER_ITEMS_SQL = f"""
+SELECT id AS order_item_id, order_id, user_id, product_id, inventory_item_id,
+  status AS order_item_status, {_sql_time('created_at')} AS order_item_created_at,
+  {_sql_time('shipped_at')} AS order_item_shipped_at,
+  {_sql_time('delivered_at')} AS order_item_delivered_at,
+  {_sql_time('returned_at')} AS order_item_returned_at,
+  {_sql_money('sale_price')} AS order_item_sale_price, _batched_at, _file_source
+FROM order_items
+{_sql_latest('id', ['id', 'order_id', 'user_id', 'product_id', 'inventory_item_id', 'status', 'created_at', 'shipped_at', 'delivered_at', 'returned_at', 'sale_price'], by_status=True)}
+"""
+
+STAGE_INVENTORY_ITEMS_SQL = f"""
+SELECT id AS inventory_item_id, product_id,
+  {_sql_time('created_at')} AS inventory_item_created_at,
+  {_sql_time('sold_at')} AS inventory_item_sold_at, {_sql_money('cost')} AS inventory_item_cost,
+  product_category, product_name, product_brand,
+  {_sql_money('product_retail_price')} AS product_retail_price, product_department,
+  product_sku, product_distribution_center_id AS distribution_center_id, _batched_at, _file_source
+FROM inventory_items
+{_sql_latest('id', ['id', 'product_id', 'created_at', 'sold_at', 'cost', 'product_category', 'product_name', 'product_brand', 'product_retail_price', 'product_department', 'product_sku', 'product_distribution_center_id'])}
+"""
+
+STAGE_EVENTS_SQL = f"""
+SELECT id AS event_id, user_id, sequence_number, session_id,
+  {_sql_time('created_at')} AS event_created_at, ip_address AS event_ip_address, city, state,
+  postal_code, browser, traffic_source, uri AS event_uri, event_type, _batched_at, _file_source
+FROM web_events
+{_sql_latest('id', ['id', 'user_id', 'sequence_number', 'session_id', 'created_at', 'ip_address', 'city', 'state', 'postal_code', 'browser', 'traffic_source', 'uri', 'event_type'])}
+"""
+
+def sql_key(*cols: str) -> str:
+    """Surrogate key (MD5 of the values joined by '-', NULL as a token) in SQL."""
+    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '_dbt_utils_surrogate_key_null_')"
+                      for c in cols)
+    return f"md5(concat_ws('-', {parts}))"
+
+
+def sql_minutes(a: str, b: str) -> str:
+    return f"date_diff('minute', {a}, {b})"
+
+
+def sql_calendar_date(ts: str, start: str = "2018-01-01", end: str = "2026-06-30") -> str:
+    return (f"CASE WHEN CAST({ts} AS DATE) BETWEEN DATE '{start}' AND DATE '{end}' "
+            f"THEN CAST({ts} AS DATE) END")
+
+
+# All staged views as a CTE prefix for the mart SQL built on them.
+STAGED_CTES_SQL = (
+    f"stage_distribution_centers AS ({STAGE_DISTRIBUTION_CENTERS_SQL}),\n"
+    f"stage_products AS ({STAGE_PRODUCTS_SQL}),\n"
+    f"stage_users AS ({STAGE_USERS_SQL}),\n"
+    f"stage_orders AS ({STAGE_ORDERS_SQL}),\n"
+    f"stage_order_items AS ({STAGE_ORDER_ITEMS_SQL}),\n"
+    f"stage_inventory_items AS ({STAGE_INVENTORY_ITEMS_SQL}),\n"
+    f"stage_events AS ({STAGE_EVENTS_SQL})")
