@@ -123,3 +123,180 @@ def inventory_average_cost_ledger(spark: SparkSession, root: str,
     st = _staged(spark, root)
     return inventory.inventory_average_cost_ledger(st.inventory_items, st.order_items,
                                                    st.products, settings)
+
+
+# Reports ---------------------------------------------------------------------
+
+def _marts(spark: SparkSession, root: str, settings: BuildSettings = DEFAULT_SETTINGS):
+    from stockroom.plans.marts import Marts
+    return Marts.from_folder(spark, root, settings)
+
+
+def customer_value_by_signup_source(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.customer_value_by_signup_source(_marts(spark, root).dim_customers)
+
+
+def customer_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    m = _marts(spark, root)
+    return reports.customer_engagement_summary(m.staged.users, m.fct_sessions, m.staged.orders)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.customer_cohort_retention(_staged(spark, root).orders)
+
+
+def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.repeat_purchase_gaps(_marts(spark, root).fct_orders)
+
+
+def daily_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.daily_order_summary(_marts(spark, root).fct_orders)
+
+
+def monthly_sales_by_category(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    st = _staged(spark, root)
+    return reports.monthly_sales_by_category(st.order_items, st.products)
+
+
+def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    st = _staged(spark, root)
+    return reports.product_return_rates(st.order_items, st.products)
+
+
+def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    st = _staged(spark, root)
+    return reports.top_products_by_revenue(st.order_items, st.products)
+
+
+def center_fulfillment_times(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.center_fulfillment_times(_marts(spark, root).fct_order_items)
+
+
+def session_funnel_by_source(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.session_funnel_by_source(_marts(spark, root).fct_sessions)
+
+
+def daily_session_summary(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.daily_session_summary(_marts(spark, root).fct_sessions)
+
+
+def inventory_aging(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.inventory_aging(_staged(spark, root).inventory_items)
+
+
+def stockout_days_by_center(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.stockout_days_by_center(_marts(spark, root).fct_inventory_snapshots)
+
+
+def month_end_inventory_by_center(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.month_end_inventory_by_center(_marts(spark, root).fct_inventory_snapshots)
+
+
+def inventory_days_of_supply(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import reports
+    return reports.inventory_days_of_supply(_marts(spark, root).fct_inventory_snapshots)
+
+
+def approx_daily_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import approximate
+    return approximate.approx_daily_unique_visitors(_staged(spark, root).events)
+
+
+def approx_product_session_reach(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import approximate
+    return approximate.approx_product_session_reach(_staged(spark, root).events)
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import approximate
+    return approximate.approx_delivery_time_quantiles(_marts(spark, root).fct_order_items)
+
+
+# Feed profiles ----------------------------------------------------------------
+
+# Check time used for freshness grading when none is given.
+FRESHNESS_CHECK_TIME = "2026-07-01 12:00:00"
+
+
+def source_freshness(spark: SparkSession, root: str, now: str = FRESHNESS_CHECK_TIME) -> DataFrame:
+    import datetime as dt
+    from stockroom.plans import feeds
+    return feeds.source_freshness(RawTables(spark, root), dt.datetime.fromisoformat(now))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import feeds
+    return feeds.late_arrival_report(RawTables(spark, root))
+
+
+def timestamp_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import feeds
+    return feeds.timestamp_parse_failures(RawTables(spark, root))
+
+
+def earliest_activity_month(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import feeds
+    return feeds.earliest_activity_month(_staged(spark, root))
+
+
+# Data quality -----------------------------------------------------------------
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import quality_rules
+    return quality_rules.unique_key_findings(_marts(spark, root))
+
+
+def check_not_null_columns(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import quality_rules
+    return quality_rules.not_null_findings(_marts(spark, root))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import quality_rules
+    return quality_rules.accepted_value_findings(_marts(spark, root))
+
+
+def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import quality_rules
+    return quality_rules.relationship_findings(_marts(spark, root))
+
+
+def check_expression_rules(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import quality_rules
+    return quality_rules.expression_findings(_marts(spark, root))
+
+
+def check_conditional_not_null(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import quality_rules
+    return quality_rules.conditional_not_null_findings(_marts(spark, root))
+
+
+def check_aggregates_match(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import quality_rules
+    return quality_rules.aggregate_match_findings(_marts(spark, root))
+
+
+def check_stock_conservation(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import quality_rules
+    m = _marts(spark, root)
+    return quality_rules.stock_conservation(m.fct_inventory_snapshots, m.staged.inventory_items,
+                                            m.staged.order_items)
+
+
+def check_raw_batch_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    from stockroom.plans import quality_rules
+    return quality_rules.raw_batch_uniqueness(RawTables(spark, root))
