@@ -10,7 +10,12 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from stockroom.plans.customers import DIM_CUSTOMERS_SQL as _DIM_CUSTOMERS
+from stockroom.plans.inventory import FCT_INVENTORY_SNAPSHOTS_SQL as _LEDGER
+from stockroom.plans.orders import FCT_ORDER_ITEMS_SQL as _FCT_ITEMS, FCT_ORDERS_SQL as _FCT_ORDERS
+from stockroom.plans.sessions import FCT_SESSIONS_SQL as _FCT_SESSIONS
 from stockroom.plans.settings import DEFAULT_SETTINGS, BuildSettings
+from stockroom.plans.staging import STAGED_CTES_SQL as _STAGED
 
 MONEY = "decimal(38,2)"
 
@@ -274,3 +279,186 @@ def inventory_days_of_supply(ledger: DataFrame, settings: BuildSettings = DEFAUL
             .withColumn("days_of_supply",
                         F.when(F.col("avg_daily_sold") != 0,
                                F.col("units_on_hand").cast("double") / F.col("avg_daily_sold"))))
+
+
+# Reference SQL (DuckDB over the raw tables) ------------------------------------
+
+CUSTOMER_VALUE_BY_SIGNUP_SOURCE_SQL = f"""
+WITH d AS ({_DIM_CUSTOMERS})
+SELECT user_traffic_source, count(*) AS customers, count(first_order_at) AS ordering_customers,
+  count(*) FILTER (WHERE is_active_customer) AS active_customers,
+  CAST(coalesce(sum(user_ltv), 0) AS DECIMAL(38,2)) AS total_ltv,
+  CAST(coalesce(sum(user_ltv), 0) AS DOUBLE) / count(*) AS avg_ltv,
+  CAST(sum(user_items_purchased) AS BIGINT) AS items_purchased
+FROM d GROUP BY user_traffic_source
+"""
+
+CUSTOMER_ENGAGEMENT_SUMMARY_SQL = f"""
+WITH {_STAGED}, s AS ({_FCT_SESSIONS}),
+v AS (SELECT user_id, count(*) AS sessions,
+        count(*) FILTER (WHERE session_result = 'purchase_completed') AS purchase_sessions,
+        min(session_created_at) AS first_session_at, max(session_created_at) AS last_session_at
+      FROM s WHERE user_id IS NOT NULL GROUP BY user_id),
+o AS (SELECT user_id, count(*) AS orders FROM stage_orders GROUP BY user_id)
+SELECT u.user_id, coalesce(v.sessions, 0) AS sessions,
+  coalesce(v.purchase_sessions, 0) AS purchase_sessions, v.first_session_at, v.last_session_at,
+  coalesce(o.orders, 0) AS orders
+FROM stage_users u LEFT JOIN v USING (user_id) LEFT JOIN o USING (user_id)
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {_STAGED},
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', order_created_at) AS DATE) AS m
+      FROM stage_orders WHERE order_created_at IS NOT NULL),
+c AS (SELECT user_id, min(m) AS cohort_month FROM a GROUP BY user_id),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, a.m AS activity_month,
+  CAST(date_diff('month', c.cohort_month, a.m) AS INTEGER) AS months_since,
+  sz.cohort_size, count(*) AS active_customers,
+  CAST(count(*) AS DOUBLE) / sz.cohort_size AS retention
+FROM a JOIN c USING (user_id) JOIN sz USING (cohort_month)
+GROUP BY c.cohort_month, a.m, sz.cohort_size
+"""
+
+REPEAT_PURCHASE_GAPS_SQL = f"""
+WITH f AS ({_FCT_ORDERS})
+SELECT CASE WHEN days_since_prior_order = 0 THEN '0' WHEN days_since_prior_order <= 7 THEN '1-7'
+            WHEN days_since_prior_order <= 30 THEN '8-30' WHEN days_since_prior_order <= 90 THEN '31-90'
+            WHEN days_since_prior_order <= 180 THEN '91-180' ELSE '181+' END AS gap_bucket,
+  count(*) AS orders, count(DISTINCT user_id) AS customers,
+  avg(days_since_prior_order) AS avg_gap_days
+FROM f WHERE days_since_prior_order IS NOT NULL GROUP BY 1
+"""
+
+DAILY_ORDER_SUMMARY_SQL = f"""
+WITH f AS ({_FCT_ORDERS})
+SELECT order_created_date, count(*) AS orders, CAST(sum(items_ordered) AS BIGINT) AS items_ordered,
+  count(*) FILTER (WHERE order_status = 'Cancelled') AS cancelled_orders,
+  count(*) FILTER (WHERE order_status = 'Returned') AS returned_orders,
+  count(*) FILTER (WHERE order_derived_status = 'Successful') AS successful_orders,
+  CAST(coalesce(sum(gross_revenue), 0) AS DECIMAL(38,2)) AS gross_revenue,
+  CAST(coalesce(sum(net_revenue), 0) AS DECIMAL(38,2)) AS net_revenue,
+  CASE WHEN count(gross_revenue) > 0
+       THEN CAST(coalesce(sum(gross_revenue), 0) AS DOUBLE) / count(gross_revenue) END
+    AS avg_order_value
+FROM f WHERE order_created_date IS NOT NULL GROUP BY order_created_date
+"""
+
+MONTHLY_SALES_BY_CATEGORY_SQL = f"""
+WITH {_STAGED}
+SELECT CAST(date_trunc('month', i.order_item_created_at) AS DATE) AS month,
+  p.product_category, p.product_department, count(*) AS items,
+  count(DISTINCT i.order_id) AS orders,
+  CAST(coalesce(sum(i.order_item_sale_price) FILTER (WHERE i.order_item_status <> 'Cancelled'), 0)
+       AS DECIMAL(38,2)) AS gross_revenue,
+  CAST(coalesce(sum(i.order_item_sale_price) FILTER (WHERE i.order_item_status = 'Complete'), 0)
+       AS DECIMAL(38,2)) AS net_revenue,
+  count(*) FILTER (WHERE i.order_item_status = 'Returned') AS returned_items,
+  count(*) FILTER (WHERE i.order_item_status = 'Cancelled') AS cancelled_items
+FROM stage_order_items i LEFT JOIN stage_products p USING (product_id)
+WHERE i.order_item_created_at IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+PRODUCT_RETURN_RATES_SQL = f"""
+WITH {_STAGED},
+r AS (SELECT product_id,
+        count(*) FILTER (WHERE order_item_status IN ('Complete', 'Returned')) AS delivered_items,
+        count(*) FILTER (WHERE order_item_status = 'Returned') AS returned_items
+      FROM stage_order_items GROUP BY product_id)
+SELECT r.product_id, p.product_brand, p.product_category, r.delivered_items, r.returned_items,
+  CAST(r.returned_items AS DOUBLE) / r.delivered_items AS return_rate
+FROM r LEFT JOIN stage_products p USING (product_id) WHERE r.delivered_items > 0
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH {_STAGED},
+r AS (SELECT product_id, sum(order_item_sale_price) AS net_revenue, count(*) AS complete_items
+      FROM stage_order_items WHERE order_item_status = 'Complete' GROUP BY product_id),
+k AS (SELECT p.product_category, p.product_id, p.product_name, r.net_revenue, r.complete_items,
+        row_number() OVER (PARTITION BY p.product_category
+                           ORDER BY r.net_revenue DESC, p.product_id ASC) AS rnk
+      FROM r JOIN stage_products p USING (product_id))
+SELECT product_category, CAST(rnk AS INTEGER) AS rank_in_category, product_id, product_name,
+  CAST(net_revenue AS DECIMAL(38,2)) AS net_revenue, complete_items
+FROM k WHERE rnk <= 10
+"""
+
+CENTER_FULFILLMENT_TIMES_SQL = f"""
+WITH f AS ({_FCT_ITEMS})
+SELECT distribution_center_id, CAST(date_trunc('month', order_item_created_at) AS DATE) AS month,
+  count(*) AS items, count(time_to_ship_item_mins) AS shipped_items,
+  avg(time_to_ship_item_mins) AS avg_ship_mins, max(time_to_ship_item_mins) AS max_ship_mins,
+  count(time_to_deliver_item_mins) AS delivered_items,
+  avg(time_to_deliver_item_mins) AS avg_deliver_mins,
+  max(time_to_deliver_item_mins) AS max_deliver_mins
+FROM f WHERE order_item_created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+SESSION_FUNNEL_BY_SOURCE_SQL = f"""
+WITH f AS ({_FCT_SESSIONS})
+SELECT session_source, CAST(date_trunc('month', session_created_at) AS DATE) AS month,
+  count(*) AS sessions,
+  count(*) FILTER (WHERE session_product_page_visits > 0) AS product_view_sessions,
+  count(*) FILTER (WHERE session_cart_visits > 0) AS cart_sessions,
+  count(*) FILTER (WHERE session_purchases > 0) AS purchase_sessions,
+  count(*) FILTER (WHERE is_bounced_session = 1) AS bounced_sessions,
+  CAST(count(*) FILTER (WHERE session_purchases > 0) AS DOUBLE) / count(*) AS conversion_rate
+FROM f GROUP BY 1, 2
+"""
+
+DAILY_SESSION_SUMMARY_SQL = f"""
+WITH f AS ({_FCT_SESSIONS})
+SELECT session_created_date, session_browser, count(*) AS sessions,
+  count(*) FILTER (WHERE session_by_logging_in = 1) AS logged_in_sessions,
+  count(*) FILTER (WHERE is_bounced_session = 1) AS bounced_sessions,
+  count(*) FILTER (WHERE session_result = 'purchase_completed') AS purchase_sessions,
+  CAST(sum(session_clicks) AS BIGINT) AS clicks, avg(session_duration_mins) AS avg_duration_mins
+FROM f WHERE session_created_date IS NOT NULL GROUP BY 1, 2
+"""
+
+INVENTORY_AGING_SQL = f"""
+WITH {_STAGED},
+u AS (SELECT *, date_diff('day', CAST(inventory_item_created_at AS DATE), DATE '2026-06-30') AS age
+      FROM stage_inventory_items
+      WHERE inventory_item_sold_at IS NULL
+        AND CAST(inventory_item_created_at AS DATE) <= DATE '2026-06-30')
+SELECT distribution_center_id,
+  CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90' WHEN age <= 180 THEN '91-180'
+       WHEN age <= 365 THEN '181-365' ELSE '366+' END AS age_bucket,
+  count(*) AS units, CAST(coalesce(sum(inventory_item_cost), 0) AS DECIMAL(38,2)) AS cost,
+  CAST(coalesce(sum(product_retail_price), 0) AS DECIMAL(38,2)) AS value
+FROM u GROUP BY 1, 2
+"""
+
+STOCKOUT_DAYS_BY_CENTER_SQL = f"""
+WITH l AS ({_LEDGER})
+SELECT distribution_center_id, CAST(date_trunc('month', dt) AS DATE) AS month,
+  count(*) AS product_days, CAST(sum(is_out_of_stock) AS BIGINT) AS out_of_stock_days,
+  CAST(sum(is_low_stock) AS BIGINT) AS low_stock_days,
+  CAST(sum(is_out_of_stock) AS DOUBLE) / count(*) AS stockout_rate
+FROM l GROUP BY 1, 2
+"""
+
+MONTH_END_INVENTORY_BY_CENTER_SQL = f"""
+WITH l AS ({_LEDGER})
+SELECT distribution_center_id, dt AS month_end,
+  CAST(coalesce(sum(total_inventory_in_stock_at_close), 0) AS BIGINT) AS units_at_close,
+  CAST(coalesce(sum(total_inventory_cost_at_close), 0) AS DECIMAL(38,2)) AS cost_at_close,
+  CAST(coalesce(sum(total_inventory_value_at_close), 0) AS DECIMAL(38,2)) AS value_at_close,
+  count(*) FILTER (WHERE total_inventory_in_stock_at_close > 0) AS products_in_stock
+FROM l WHERE dt = last_day(dt) OR dt = DATE '2026-06-30' GROUP BY 1, 2
+"""
+
+INVENTORY_DAYS_OF_SUPPLY_SQL = f"""
+WITH l AS ({_LEDGER}),
+t AS (SELECT product_id, distribution_center_id,
+        total_inventory_in_stock_at_close AS units_on_hand FROM l WHERE dt = DATE '2026-06-30'),
+s AS (SELECT product_id, distribution_center_id, CAST(sum(units_sold_today) AS BIGINT) AS sold
+      FROM l WHERE dt BETWEEN DATE '2026-06-01' AND DATE '2026-06-30' GROUP BY 1, 2)
+SELECT t.product_id, t.distribution_center_id, t.units_on_hand,
+  coalesce(s.sold, 0) AS units_sold_30d, coalesce(s.sold, 0) / 30.0 AS avg_daily_sold,
+  CASE WHEN coalesce(s.sold, 0) = 0 OR t.units_on_hand IS NULL THEN NULL
+       ELSE t.units_on_hand / (s.sold / 30.0) END AS days_of_supply
+FROM t LEFT JOIN s USING (product_id, distribution_center_id)
+"""

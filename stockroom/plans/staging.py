@@ -166,7 +166,7 @@ class Staged:
 # Reference SQL (DuckDB, over the raw tables as views) -------------------------
 # Each constant states what the staging function above returns, for tests.
 
-def _sql_time(c: str) -> str:
+def sql_time(c: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}"
         f"(\\.\\d{{1,9}})? UTC') THEN try_strptime(substr({c}, 1, 19), '%Y-%m-%d %H:%M:%S')"
@@ -220,7 +220,7 @@ SELECT id AS user_id, first_name AS user_first_name, last_name AS user_last_name
   email AS user_email, age AS user_age, gender AS user_gender, state AS user_state,
   street_address AS user_street_address, postal_code AS user_postal_code, city AS user_city,
   country AS user_country, latitude AS user_latitude, longitude AS user_longitude,
-  traffic_source AS user_traffic_source, {_sql_time('created_at')} AS user_created_at,
+  traffic_source AS user_traffic_source, {sql_time('created_at')} AS user_created_at,
   {_sql_point('user_geom')} AS user_geom, _batched_at, _file_source
 FROM shop_users
 {_sql_latest('id', ['id', 'first_name', 'last_name', 'email', 'age', 'gender', 'state', 'street_address', 'postal_code', 'city', 'country', 'latitude', 'longitude', 'traffic_source', 'created_at', 'user_geom'])}
@@ -228,9 +228,9 @@ FROM shop_users
 
 STAGE_ORDERS_SQL = f"""
 SELECT order_id, user_id, status AS order_status, gender AS user_gender,
-  {_sql_time('created_at')} AS order_created_at, {_sql_time('shipped_at')} AS order_shipped_at,
-  {_sql_time('delivered_at')} AS order_delivered_at,
-  {_sql_time('returned_at')} AS order_returned_at, num_of_item AS order_num_of_item,
+  {sql_time('created_at')} AS order_created_at, {sql_time('shipped_at')} AS order_shipped_at,
+  {sql_time('delivered_at')} AS order_delivered_at,
+  {sql_time('returned_at')} AS order_returned_at, num_of_item AS order_num_of_item,
   _batched_at, _file_source
 FROM shop_orders
 {_sql_latest('order_id', ['order_id', 'user_id', 'status', 'gender', 'created_at', 'shipped_at', 'delivered_at', 'returned_at', 'num_of_item'], by_status=True)}
@@ -238,10 +238,10 @@ FROM shop_orders
 
 STAGE_ORDER_ITEMS_SQL = f"""
 SELECT id AS order_item_id, order_id, user_id, product_id, inventory_item_id,
-  status AS order_item_status, {_sql_time('created_at')} AS order_item_created_at,
-  {_sql_time('shipped_at')} AS order_item_shipped_at,
-  {_sql_time('delivered_at')} AS order_item_delivered_at,
-  {_sql_time('returned_at')} AS order_item_returned_at,
+  status AS order_item_status, {sql_time('created_at')} AS order_item_created_at,
+  {sql_time('shipped_at')} AS order_item_shipped_at,
+  {sql_time('delivered_at')} AS order_item_delivered_at,
+  {sql_time('returned_at')} AS order_item_returned_at,
   {_sql_money('sale_price')} AS order_item_sale_price, _batched_at, _file_source
 FROM order_items
 {_sql_latest('id', ['id', 'order_id', 'user_id', 'product_id', 'inventory_item_id', 'status', 'created_at', 'shipped_at', 'delivered_at', 'returned_at', 'sale_price'], by_status=True)}
@@ -249,8 +249,8 @@ FROM order_items
 
 STAGE_INVENTORY_ITEMS_SQL = f"""
 SELECT id AS inventory_item_id, product_id,
-  {_sql_time('created_at')} AS inventory_item_created_at,
-  {_sql_time('sold_at')} AS inventory_item_sold_at, {_sql_money('cost')} AS inventory_item_cost,
+  {sql_time('created_at')} AS inventory_item_created_at,
+  {sql_time('sold_at')} AS inventory_item_sold_at, {_sql_money('cost')} AS inventory_item_cost,
   product_category, product_name, product_brand,
   {_sql_money('product_retail_price')} AS product_retail_price, product_department,
   product_sku, product_distribution_center_id AS distribution_center_id, _batched_at, _file_source
@@ -260,7 +260,7 @@ FROM inventory_items
 
 STAGE_EVENTS_SQL = f"""
 SELECT id AS event_id, user_id, sequence_number, session_id,
-  {_sql_time('created_at')} AS event_created_at, ip_address AS event_ip_address, city, state,
+  {sql_time('created_at')} AS event_created_at, ip_address AS event_ip_address, city, state,
   postal_code, browser, traffic_source, uri AS event_uri, event_type, _batched_at, _file_source
 FROM web_events
 {_sql_latest('id', ['id', 'user_id', 'sequence_number', 'session_id', 'created_at', 'ip_address', 'city', 'state', 'postal_code', 'browser', 'traffic_source', 'uri', 'event_type'])}
