@@ -300,3 +300,66 @@ def check_stock_conservation(spark: SparkSession, root: str) -> DataFrame:
 def check_raw_batch_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     from stockroom.plans import quality_rules
     return quality_rules.raw_batch_uniqueness(RawTables(spark, root))
+
+
+# Histories ---------------------------------------------------------------------
+
+def _history(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Replay one feed into its type-2 history stored under the work folder.
+
+    The first run applies every batch and stores the history; the second run
+    reads it back, finds no batch newer than its high-water mark and leaves it
+    unchanged, which is what a scheduled rerun does.
+    """
+    from stockroom.plans import histories
+    from stockroom.session import new_work_dir
+    table, _ = histories.HISTORIES[name]
+    raw = RawTables(spark, root)[table]
+    store = new_work_dir(spark, "histories")
+    histories.refresh_history(spark, raw, name, store)
+    return histories.refresh_history(spark, raw, name, store)
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of orders, a version per status change."""
+    return _history(spark, root, "order_status_history")
+
+
+def order_item_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of order items, a version per status change."""
+    return _history(spark, root, "order_item_status_history")
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of the catalogue, a version per changed product row."""
+    return _history(spark, root, "product_history")
+
+
+def user_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of customers, a version per changed profile."""
+    return _history(spark, root, "user_history")
+
+
+def center_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of distribution centres."""
+    return _history(spark, root, "center_history")
+
+
+def check_history_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Structural checks of all five histories: open versions, intervals, gaps."""
+    from stockroom.plans import histories
+    built = {name: _history(spark, root, name) for name in histories.HISTORIES}
+    return histories.check_history_integrity(built)
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status-to-status moves of orders and their durations, from the order history."""
+    from stockroom.plans import histories
+    return histories.order_status_transitions(_history(spark, root, "order_status_history"))
+
+
+def point_in_time_product_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Each order item with its product's price and centre then and now."""
+    from stockroom.plans import histories
+    return histories.point_in_time_product_attributes(
+        _staged(spark, root).order_items, _history(spark, root, "product_history"))
