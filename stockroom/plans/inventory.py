@@ -135,9 +135,11 @@ def running_balances(movements: DataFrame, starts: DataFrame, partitions: int) -
         net = F.col(f"{measure}_received") - F.col(f"{measure}_sold") + F.col(f"{measure}_returned")
         out = out.withColumn(f"{measure}_net", net)
         out = out.withColumn(f"{measure}_close", F.sum(f"{measure}_net").over(run))
+    # A carried-in opening balance brings its own restock date.
+    restock = (F.col("restock_day") if "restock_day" in m.columns
+               else F.when(F.col("units_received") > 0, F.col("dt")))
     return (out
-            .withColumn("last_restocked_at",
-                        F.max(F.when(F.col("units_received") > 0, F.col("dt"))).over(run))
+            .withColumn("last_restocked_at", F.max(restock).over(run))
             .withColumn("next_dt", F.lead("dt").over(w)))
 
 
@@ -166,15 +168,21 @@ def _ledger_row(day: Column, product: Column, center: Column, units_open, units_
 
 
 def fill_ledger(balances: DataFrame, starts: DataFrame, as_of: dt.date,
-                low_stock: int) -> DataFrame:
+                low_stock: int, from_day: dt.date | str | None = None) -> DataFrame:
     """Expand sparse balances to one row per day from each product's start to ``as_of``.
 
     An active day keeps its flows and opens at its close minus the day's net
     flow; each following quiet day opens and closes at that close with zero
     flows. Days between the start and the first flow have NULL balances.
+    With ``from_day`` (a date, or the name of a column of both inputs that
+    may be NULL) only days from it onwards are produced.
     """
     as_of_lit = F.lit(as_of)
-    start = F.greatest(F.col("dt"), F.col("first_seen"))
+    if from_day is None:
+        floor = []
+    else:
+        floor = [F.col(from_day) if isinstance(from_day, str) else F.lit(from_day)]
+    start = F.greatest(F.col("dt"), F.col("first_seen"), *floor)
     end = F.least(F.coalesce(F.date_sub("next_dt", 1), as_of_lit), as_of_lit)
     active = balances.filter(start <= end).select(
         "*", F.explode(F.sequence(start, end)).alias("day"))
@@ -198,9 +206,10 @@ def fill_ledger(balances: DataFrame, starts: DataFrame, as_of: dt.date,
     key = ["product_id", "distribution_center_id"]
     first_flow = balances.groupBy(*key).agg(F.min("dt").alias("first_flow"))
     pre_end = F.least(F.coalesce(F.date_sub("first_flow", 1), as_of_lit), as_of_lit)
+    pre_start = F.greatest(F.col("first_seen"), *floor) if floor else F.col("first_seen")
     pre = (starts.join(first_flow, key, "left")
-           .filter(F.col("first_seen") <= pre_end)
-           .select(*key, F.explode(F.sequence(F.col("first_seen"), pre_end)).alias("day")))
+           .filter(pre_start <= pre_end)
+           .select(*key, F.explode(F.sequence(pre_start, pre_end)).alias("day")))
     null_long = F.lit(None).cast("bigint")
     null_money = F.lit(None).cast(MONEY)
     pre_rows = pre.select(*_ledger_row(

@@ -31,7 +31,7 @@ def build_session(master: str = "local[*]", app_name: str = "stockroom",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

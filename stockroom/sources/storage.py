@@ -104,7 +104,8 @@ def _month_filter(months: list[str | None]) -> Column:
 
 def merge_upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Keyed upsert as a pure function: matched rows replaced, new rows added, none deleted."""
-    return target.join(updates.select(key), key, "left_anti").unionByName(updates)
+    kept = target.join(updates.select(key), key, "left_anti")
+    return kept.select(*target.columns).unionByName(updates.select(*target.columns))
 
 
 def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, key: str,
