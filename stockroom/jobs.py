@@ -363,3 +363,27 @@ def point_in_time_product_attributes(spark: SparkSession, root: str) -> DataFram
     from stockroom.plans import histories
     return histories.point_in_time_product_attributes(
         _staged(spark, root).order_items, _history(spark, root, "product_history"))
+
+
+# Warehouse ---------------------------------------------------------------------
+
+def refresh_warehouse(spark: SparkSession, root: str,
+                      settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Full warehouse run into a fresh store: histories, staging, marts, quality report.
+
+    Returns the row count of each published table.
+    """
+    from stockroom.plans import warehouse
+    from stockroom.session import new_work_dir
+    return warehouse.refresh_warehouse(spark, root, new_work_dir(spark, "warehouse"), settings)
+
+
+def quality_report(spark: SparkSession, root: str,
+                   settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Failure counts of every declared rule, over marts built and stored by a warehouse run."""
+    from stockroom.plans import warehouse
+    from stockroom.session import new_work_dir
+    from stockroom.sources import storage
+    store = new_work_dir(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, root, store, settings)
+    return storage.read_latest(spark, f"{store}/quality_report")

@@ -281,3 +281,91 @@ def raw_batch_uniqueness(raw) -> DataFrame:
             F.lit(t).alias("table_name"), F.col("_file_source").alias("file_source"),
             F.col(key).cast("bigint").alias("record_id"), "total_rows", "distinct_rows"))
     return q.union_all(frames)
+
+
+# The whole rule set as one report -----------------------------------------------
+
+REPORT_COLUMNS = ["rule_kind", "model_name", "rule_name", "failures", "passed"]
+
+
+def _rule_row(kind: str, model: str, rule: str, failures) -> DataFrame:
+    """One report row from a one-row aggregate of a rule's findings."""
+    return failures.select(F.lit(kind).alias("rule_kind"), F.lit(model).alias("model_name"),
+                           F.lit(rule).alias("rule_name"),
+                           F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
+                           .alias("failures")).withColumn("passed", F.col("failures") == 0)
+
+
+def _count_rows(findings: DataFrame, measure=None) -> DataFrame:
+    m = F.count(F.lit(1)) if measure is None else F.sum(measure)
+    return findings.agg(m.alias("failures"))
+
+
+def quality_report(m: Marts) -> DataFrame:
+    """Failure counts for every declared rule: one row per rule, passed when 0.
+
+    unique        repeated non-null values in staged ids and mart keys; raw
+                  feeds are append-only, so their ids must be unique per landed
+                  file up to exact repeats (conflicting versions fail);
+    not_null      NULLs in required staged columns;
+    accepted      rows with values outside the vocabulary;
+    relationship  orphan child keys;
+    expression    rows breaking a range rule on a mart measure;
+    conditional   NULLs where a related measure says a value applies;
+    aggregates    1 when two reconciled totals differ;
+    conservation  |ledger closing units - (received - sold + returned)|.
+    """
+    rows: list[DataFrame] = []
+    st = m.staged
+    batch = raw_batch_uniqueness(m.raw)
+    for t in RAW_TABLES:
+        conflicting = batch.filter((F.col("table_name") == t) & (F.col("distinct_rows") > 1))
+        rows.append(_rule_row("unique", t, f"{RAW_KEYS[t]} per landed file",
+                              _count_rows(conflicting)))
+    for name in STAGE_MODELS:
+        df = staged_model(m, name)
+        rows.append(_rule_row("unique", name, df.columns[0],
+                              _count_rows(q.check_unique(df, df.columns[0], name))))
+    for name, cols in UNIQUE_MART_COLUMNS.items():
+        for c in cols:
+            rows.append(_rule_row("unique", name, c,
+                                  _count_rows(q.check_unique(m.table(name), c, name))))
+    nulls = not_null_findings(m)
+    rows.append(nulls.select(F.lit("not_null").alias("rule_kind"), "model_name",
+                             F.col("column_name").alias("rule_name"),
+                             F.col("null_rows").cast("bigint").alias("failures"))
+                .withColumn("passed", F.col("failures") == 0))
+    accepted = accepted_value_findings(m)
+    for model, column in [("stage_orders", "order_status"),
+                          ("stage_order_items", "order_item_status"),
+                          ("stage_events", "event_type"), ("stage_events", "traffic_source"),
+                          ("stage_users", "user_traffic_source"), ("stage_users", "user_gender"),
+                          ("fct_sessions", "session_result"),
+                          ("fct_orders", "order_derived_status")]:
+        found = accepted.filter((F.col("model_name") == model) & (F.col("column_name") == column))
+        rows.append(_rule_row("accepted", model, column, _count_rows(found, "occurrences")))
+    rel = relationship_findings(m)
+    rows.append(rel.groupBy("child", "parent").agg(F.count(F.lit(1)).alias("failures"))
+                .select(F.lit("relationship").alias("rule_kind"),
+                        F.col("child").alias("model_name"),
+                        F.concat(F.lit("-> "), F.col("parent")).alias("rule_name"),
+                        F.col("failures").cast("bigint").alias("failures"))
+                .withColumn("passed", F.lit(False)))
+    for kind, findings in [("expression", expression_findings(m)),
+                           ("conditional", conditional_not_null_findings(m))]:
+        rows.append(findings.select(F.lit(kind).alias("rule_kind"), "model_name",
+                                    F.col("column_name").alias("rule_name"),
+                                    F.col("violations").cast("bigint").alias("failures"))
+                    .withColumn("passed", F.col("failures") == 0))
+    rows.append(aggregate_match_findings(m).select(
+        F.lit("aggregates").alias("rule_kind"), F.lit("marts").alias("model_name"),
+        "rule_name", F.when(F.col("passed"), 0).otherwise(1).cast("bigint").alias("failures"),
+        "passed"))
+    conservation = stock_conservation(m.fct_inventory_snapshots, st.inventory_items,
+                                      st.order_items)
+    rows.append(conservation.select(
+        F.lit("conservation").alias("rule_kind"), F.lit("fct_inventory_snapshots")
+        .alias("model_name"), F.lit("closing units = received - sold + returned")
+        .alias("rule_name"), F.abs(F.coalesce(F.col("difference"), F.lit(0))).cast("bigint")
+        .alias("failures"), F.coalesce(F.col("passed"), F.lit(True)).alias("passed")))
+    return q.union_all([r.select(*REPORT_COLUMNS) for r in rows])

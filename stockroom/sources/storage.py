@@ -85,6 +85,13 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_months(spark: SparkSession, path: str) -> list[str]:
+    """Month partitions present in a stored fact, from the folder listing only."""
+    prefix = f"{PARTITION_COLUMN}="
+    return sorted(name[len(prefix):] for name in list_children(spark, path)
+                  if name.startswith(prefix) and name[len(prefix):] != "__HIVE_DEFAULT_PARTITION__")
+
+
 def write_partitioned(df: DataFrame, path: str, month_col: Column | str) -> None:
     """Full build: write ``df`` partitioned by the month of ``month_col``."""
     # Sorting by month inside each task keeps one open file per task while
@@ -109,12 +116,15 @@ def merge_upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
 
 def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, key: str,
-                          month_col: Column | str, work_root: str) -> list[str | None]:
+                          month_col: Column | str, work_root: str,
+                          key_fixes_month: bool = False) -> list[str | None]:
     """Upsert ``updates`` into the partitioned table at ``path`` on ``key``.
 
     Touched months are those of the updated rows plus those where stored rows
     with the same keys live (a key whose month moved is removed from its old
-    partition). Only those partitions are rewritten. Returns the touched months.
+    partition). When the key itself determines the month (a key hashed from
+    the day) the stored keys need not be scanned. Only the touched partitions
+    are rewritten. Returns the touched months.
     """
     stored = spark.read.parquet(path)
     staging = f"{work_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
@@ -124,9 +134,11 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, ke
      .write.mode("errorifexists").parquet(f"{staging}/updates"))
     updates = spark.read.parquet(f"{staging}/updates")
     keys = updates.select(key)
-    moved = stored.select(key, PARTITION_COLUMN).join(keys, key, "left_semi")
-    touched_rows = (updates.select(PARTITION_COLUMN)
-                    .unionByName(moved.select(PARTITION_COLUMN)).distinct().collect())
+    touched = updates.select(PARTITION_COLUMN)
+    if not key_fixes_month:
+        moved = stored.select(key, PARTITION_COLUMN).join(keys, key, "left_semi")
+        touched = touched.unionByName(moved.select(PARTITION_COLUMN))
+    touched_rows = touched.distinct().collect()
     # Bounded by the number of months in the table: metadata, not data.
     months = [r[0] for r in touched_rows]
     if not months:
