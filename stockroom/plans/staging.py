@@ -99,7 +99,11 @@ def stage_inventory_items(raw: DataFrame) -> DataFrame:
 
 
 def stage_events(raw: DataFrame) -> DataFrame:
-    cur = latest_rows(raw, "id")
+    return events_projection(latest_rows(raw, "id"))
+
+
+def events_projection(cur: DataFrame) -> DataFrame:
+    """Rename and type clickstream rows (one row in, one row out; usable on streams)."""
     return cur.select(
         F.col("id").alias("event_id"),
         "user_id", "sequence_number", "session_id",
