@@ -147,7 +147,15 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, ke
     merged = merge_upsert(kept, updates.select(*stored.columns), key)
     (merged.sortWithinPartitions(PARTITION_COLUMN)
      .write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged"))
-    (spark.read.parquet(f"{staging}/merged")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    merged = spark.read.parquet(f"{staging}/merged")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(path))
+    # Dynamic overwrite only replaces months that still have rows; a month left
+    # empty by a moved key is overwritten with an empty file of the same schema.
+    remaining = {r[0] for r in merged.select(PARTITION_COLUMN).distinct().collect()}
+    data_columns = [c for c in stored.columns if c != PARTITION_COLUMN]
+    for month in set(months) - remaining:
+        folder = month if month is not None else "__HIVE_DEFAULT_PARTITION__"
+        (stored.select(*data_columns).limit(0)
+         .write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={folder}"))
     return months
