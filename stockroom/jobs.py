@@ -387,3 +387,13 @@ def quality_report(spark: SparkSession, root: str,
     store = new_work_dir(spark, "warehouse")
     warehouse.refresh_warehouse(spark, root, store, settings)
     return storage.read_latest(spark, f"{store}/quality_report")
+
+
+def inventory_ledger_dense_scaffold(spark: SparkSession, root: str,
+                                    settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The daily ledger built densely (every product-day scaffolded before the
+    windows); same rows as ``fct_inventory_snapshots``, kept as the cost baseline
+    of the sparse build."""
+    st = _staged(spark, root)
+    return inventory.fct_inventory_snapshots_dense(st.inventory_items, st.order_items,
+                                                   st.products, settings)

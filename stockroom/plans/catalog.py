@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from stockroom.functions import least_strict, surrogate_key
+from stockroom.operators.lookup import broadcast_if_small
 from stockroom.plans.staging import STAGED_CTES_SQL as _STAGED, sql_key as _sk
 
 DIM_PRODUCTS_COLUMNS = [
@@ -79,8 +80,8 @@ def dim_products(products: DataFrame, centers: DataFrame, inventory_items: DataF
                  order_items: DataFrame) -> DataFrame:
     measures = product_measures(products, inventory_items, order_items).drop(
         "distribution_center_id")
-    # Centres are a fixed, small feed (one row per site), so broadcasting is bounded.
-    names = F.broadcast(centers.select("distribution_center_id", "distribution_center_name"))
+    # Centres are a small feed (one row per site); the size is checked before broadcasting.
+    names = broadcast_if_small(centers.select("distribution_center_id", "distribution_center_name"))
     joined = products.join(names, "distribution_center_id", "left").join(
         measures, "product_id", "left")
     filled = []

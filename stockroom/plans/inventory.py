@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stockroom.functions import date_key, surrogate_key
+from stockroom.operators.lookup import lookup_join
 from stockroom.plans.catalog import product_first_seen
 from stockroom.plans.settings import DEFAULT_SETTINGS, BuildSettings
 from stockroom.plans.staging import STAGED_CTES_SQL as _STAGED, sql_key as _sk
@@ -74,8 +75,10 @@ def stock_flows(inventory_items: DataFrame, order_items: DataFrame,
              .select("product_id", "inventory_item_id", "order_item_status",
                      "order_item_created_at", "order_item_returned_at")
              .filter(F.col("order_item_status") != "Cancelled")
-             .join(units, "inventory_item_id", "left")
-             .join(centers, "product_id", "left"))
+             .join(units, "inventory_item_id", "left"))
+    # The catalogue is bounded; broadcasting it keeps a best-selling product's
+    # items spread over all tasks instead of one join partition.
+    items = lookup_join(items, centers, "product_id", "left")
     cost = F.coalesce("unit_cost", F.lit(0).cast(MONEY))
     value = F.coalesce("unit_value", F.lit(0).cast(MONEY))
     sold = _flow("sold", F.to_date("order_item_created_at"), F.col("product_id"),
@@ -231,6 +234,53 @@ def fct_inventory_snapshots(inventory_items: DataFrame, order_items: DataFrame,
     return fill_ledger(balances, starts, settings.as_of, settings.low_stock)
 
 
+def fct_inventory_snapshots_dense(inventory_items: DataFrame, order_items: DataFrame,
+                                  products: DataFrame, settings: BuildSettings = DEFAULT_SETTINGS,
+                                  partitions: int | None = None) -> DataFrame:
+    """The same ledger built the dense way: scaffold first, windows over every day.
+
+    Every product at its centre gets one row per day from first seen to
+    ``as_of``; the sparse movements are left-joined onto that scaffold on (day,
+    product, centre) and zero-filled, and the running balances are windows
+    over the dense rows. Days before the first flow keep NULL balances. The
+    result equals ``fct_inventory_snapshots``; the windows sort every day of
+    every product instead of the active days only, which is what the sparse
+    build avoids.
+    """
+    spark = inventory_items.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = ["product_id", "distribution_center_id"]
+    movements = daily_inventory_movements(inventory_items, order_items, products)
+    starts = ledger_starts(products, inventory_items, order_items)
+    as_of = F.lit(settings.as_of)
+    scaffold = (starts.filter(F.col("first_seen") <= as_of)
+                .select(*key, F.explode(F.sequence(F.col("first_seen"), as_of)).alias("dt")))
+    dense = (scaffold.join(movements.withColumn("_moved", F.lit(1)), ["dt"] + key, "left")
+             .repartition(n, *key))
+    zero_money = F.lit(0).cast(MONEY)
+    for k in _KINDS:
+        dense = (dense.withColumn(f"units_{k}", F.coalesce(f"units_{k}", F.lit(0).cast("bigint")))
+                 .withColumn(f"cost_{k}", F.coalesce(f"cost_{k}", zero_money))
+                 .withColumn(f"value_{k}", F.coalesce(f"value_{k}", zero_money)))
+    run = Window.partitionBy(*key).orderBy("dt").rowsBetween(Window.unboundedPreceding,
+                                                             Window.currentRow)
+    started = F.sum(F.coalesce("_moved", F.lit(0))).over(run) > 0
+    dense = dense.withColumn("_started", started)
+    for measure in ["units", "cost", "value"]:
+        net = (F.col(f"{measure}_received") - F.col(f"{measure}_sold")
+               + F.col(f"{measure}_returned"))
+        dense = dense.withColumn(f"{measure}_net", net).withColumn(
+            f"{measure}_close", F.when(F.col("_started"), F.sum(net).over(run)))
+    dense = dense.withColumn("last_restocked_at", F.max(
+        F.when(F.col("units_received") > 0, F.col("dt"))).over(run))
+    return dense.select(*_ledger_row(
+        F.col("dt"), F.col("product_id"), F.col("distribution_center_id"),
+        F.col("units_close") - F.col("units_net"), F.col("units_close"),
+        F.col("last_restocked_at"), F.col("units_received"), F.col("units_sold"),
+        F.col("units_returned"), F.col("cost_close") - F.col("cost_net"), F.col("cost_close"),
+        F.col("value_close") - F.col("value_net"), F.col("value_close"), settings.low_stock))
+
+
 def inventory_average_cost_ledger(inventory_items: DataFrame, order_items: DataFrame,
                                   products: DataFrame, settings: BuildSettings = DEFAULT_SETTINGS,
                                   partitions: int | None = None) -> DataFrame:

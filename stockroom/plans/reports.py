@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from stockroom.operators.lookup import lookup_join
 from stockroom.plans.customers import DIM_CUSTOMERS_SQL as _DIM_CUSTOMERS
 from stockroom.plans.inventory import FCT_INVENTORY_SNAPSHOTS_SQL as _LEDGER
 from stockroom.plans.orders import FCT_ORDER_ITEMS_SQL as _FCT_ITEMS, FCT_ORDERS_SQL as _FCT_ORDERS
@@ -119,9 +120,9 @@ def monthly_sales_by_category(order_items: DataFrame, products: DataFrame) -> Da
     status = F.col("order_item_status")
     price = F.col("order_item_sale_price")
     cats = products.select("product_id", "product_category", "product_department")
-    items = (order_items.filter(F.col("order_item_created_at").isNotNull())
-             .join(cats, "product_id", "left")
-             .withColumn("month", F.trunc(F.to_date("order_item_created_at"), "month")))
+    items = lookup_join(order_items.filter(F.col("order_item_created_at").isNotNull()),
+                        cats, "product_id", "left")
+    items = items.withColumn("month", F.trunc(F.to_date("order_item_created_at"), "month"))
     return items.groupBy("month", "product_category", "product_department").agg(
         F.count(F.lit(1)).alias("items"),
         F.count_distinct("order_id").alias("orders"),
