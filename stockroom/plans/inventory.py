@@ -20,7 +20,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stockroom.functions import date_key, surrogate_key
-from stockroom.operators.lookup import lookup_join
+from stockroom.functions import least_strict
+from stockroom.operators.lookup import broadcast_if_small, lookup_join
 from stockroom.plans.catalog import product_first_seen
 from stockroom.plans.settings import DEFAULT_SETTINGS, BuildSettings
 from stockroom.plans.staging import STAGED_CTES_SQL as _STAGED, sql_key as _sk
@@ -222,16 +223,146 @@ def fill_ledger(balances: DataFrame, starts: DataFrame, as_of: dt.date,
     return active_rows.unionByName(pre_rows)
 
 
+def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: DataFrame,
+                partitions: int) -> DataFrame:
+    """Sparse rows of every ledger in one pass over each input.
+
+    One flow table holds receipts (at the unit's centre), a ``seen`` marker
+    for every item of any status, sales and returns (at the product's current
+    centre). It is aggregated per (day, product, centre) and hash-partitioned
+    by product once; every later step needs no further shuffle:
+
+    * first seen = the strict earlier of the product's first receipt (any
+      centre) and first item (any status): windows over the product;
+    * rows are kept at the product's current centre, and a zero-flow start
+      marker on the first-seen day is merged in (an aggregation on the same
+      partitioning), so days between first seen and the first flow exist;
+    * running balances over (product, centre) by day, NULL until a flow.
+
+    A partition holds one product's active days, bounded by the calendar and
+    not by its sales, so a best-selling product never overloads a task.
+    Output: one row per active day and ledger with ``first_seen``, the day's
+    flows, running closes, nets, ``last_restocked_at`` and ``next_dt``.
+    """
+    key = ["product_id", "distribution_center_id"]
+    units = inventory_items.select(
+        "inventory_item_id", F.col("inventory_item_cost").alias("unit_cost"),
+        F.col("product_retail_price").alias("unit_value"))
+    centers = products.select("product_id", F.col("distribution_center_id").alias("home"))
+    items = order_items.select("product_id", "inventory_item_id", "order_item_status",
+                               "order_item_created_at", "order_item_returned_at")
+    items = lookup_join(items.join(units, "inventory_item_id", "left"), centers, "product_id",
+                        "left")
+    zero = F.lit(0).cast(MONEY)
+    cost = F.coalesce("unit_cost", zero)
+    value = F.coalesce("unit_value", zero)
+    status = F.col("order_item_status")
+    created = F.to_date("order_item_created_at")
+    seen = _flow("seen", created, F.col("product_id"), F.col("home"), zero, zero)
+    sold = F.when(status != "Cancelled", _flow("sold", created, F.col("product_id"),
+                                                F.col("home"), cost, value))
+    returned = F.when(status == "Returned", _flow(
+        "returned", F.to_date("order_item_returned_at"), F.col("product_id"), F.col("home"),
+        cost, value))
+    item_flows = items.select(F.inline(F.filter(F.array(seen, sold, returned),
+                                                lambda f: f.isNotNull())))
+    receipts = inventory_items.select(F.inline(F.array(_flow(
+        "received", F.to_date("inventory_item_created_at"), F.col("product_id"),
+        F.col("distribution_center_id"), F.col("inventory_item_cost"),
+        F.col("product_retail_price")))))
+    flows = receipts.unionByName(item_flows).filter(F.col("dt").isNotNull())
+
+    kind = F.col("kind")
+    aggs = [F.count(F.when(kind == "seen", 1)).alias("items_seen")]
+    for k in _KINDS:
+        aggs.append(F.count(F.when(kind == k, 1)).alias(f"units_{k}"))
+    for measure in ["cost", "value"]:
+        for k in _KINDS:
+            aggs.append(F.coalesce(F.sum(F.when(kind == k, F.col(measure))), zero)
+                        .alias(f"{measure}_{k}"))
+    daily = (flows.repartition(partitions, "product_id")
+             .groupBy("dt", "product_id", "distribution_center_id").agg(*aggs))
+
+    by_product = Window.partitionBy("product_id")
+    first_receipt = F.min(F.when(F.col("units_received") > 0, F.col("dt"))).over(by_product)
+    first_item = F.min(F.when(F.col("items_seen") > 0, F.col("dt"))).over(by_product)
+    homes = broadcast_if_small(centers)
+    located = (daily.join(homes, "product_id")
+               .withColumn("first_seen", least_strict(first_receipt, first_item))
+               .filter(F.col("first_seen").isNotNull()))
+    first_of_product = F.row_number().over(by_product.orderBy("dt", "distribution_center_id"))
+    zero_count = F.lit(0).cast("bigint")
+    marker = F.struct(
+        F.col("first_seen").alias("dt"), F.col("home").alias("distribution_center_id"),
+        *[zero_count.alias(f"units_{k}") for k in _KINDS],
+        *[zero.alias(f"{m}_{k}") for m in ["cost", "value"] for k in _KINDS],
+        F.lit(0).alias("_flows"))
+    actual = F.struct(
+        F.col("dt"), F.col("distribution_center_id"),
+        *[F.col(f"units_{k}") for k in _KINDS],
+        *[F.col(f"{m}_{k}") for m in ["cost", "value"] for k in _KINDS],
+        (F.col("units_received") + F.col("units_sold") + F.col("units_returned"))
+        .cast("int").alias("_flows"))
+    rows = (located
+            .withColumn("_n", first_of_product)
+            .select("product_id", "first_seen", "home", F.inline(F.filter(
+                F.array(F.when(F.col("_n") == 1, marker),
+                        F.when(F.col("distribution_center_id").eqNullSafe(F.col("home")),
+                               actual)),
+                lambda r: r.isNotNull()))))
+    sums = [F.sum(f"units_{k}").alias(f"units_{k}") for k in _KINDS]
+    sums += [F.sum(f"{m}_{k}").alias(f"{m}_{k}") for m in ["cost", "value"] for k in _KINDS]
+    merged = rows.groupBy("dt", "product_id", "distribution_center_id").agg(
+        F.max("first_seen").alias("first_seen"), F.sum("_flows").alias("_flows"), *sums)
+
+    w = Window.partitionBy(*key).orderBy("dt")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started = F.sum("_flows").over(run) > 0
+    out = merged.withColumn("_started", started)
+    for measure in ["units", "cost", "value"]:
+        net = (F.col(f"{measure}_received") - F.col(f"{measure}_sold")
+               + F.col(f"{measure}_returned"))
+        out = (out.withColumn(f"{measure}_net", net)
+               .withColumn(f"{measure}_close", F.when(F.col("_started"), F.sum(net).over(run))))
+    return (out
+            .withColumn("last_restocked_at",
+                        F.max(F.when(F.col("units_received") > 0, F.col("dt"))).over(run))
+            .withColumn("next_dt", F.lead("dt").over(w)))
+
+
+def fill_ledger_rows(rows: DataFrame, as_of: dt.date, low_stock: int) -> DataFrame:
+    """One output row per day from each sparse row to the day before the next one
+    (the last to ``as_of``); quiet days carry the close with zero flows."""
+    as_of_lit = F.lit(as_of)
+    start = F.greatest(F.col("dt"), F.col("first_seen"))
+    end = F.least(F.coalesce(F.date_sub("next_dt", 1), as_of_lit), as_of_lit)
+    days = rows.filter(start <= end).select("*", F.explode(F.sequence(start, end)).alias("day"))
+    today = F.col("day") == F.col("dt")
+    zero = F.lit(0)
+
+    def on_day(c: str):
+        return F.when(today, F.col(c)).otherwise(zero)
+
+    def opening(measure: str):
+        close = F.col(f"{measure}_close")
+        return F.when(today, close - F.col(f"{measure}_net")).otherwise(close)
+
+    return days.select(*_ledger_row(
+        F.col("day"), F.col("product_id"), F.col("distribution_center_id"),
+        opening("units"), F.col("units_close"), F.col("last_restocked_at"),
+        on_day("units_received"), on_day("units_sold"), on_day("units_returned"),
+        opening("cost"), F.col("cost_close"), opening("value"), F.col("value_close"),
+        low_stock))
+
+
 def fct_inventory_snapshots(inventory_items: DataFrame, order_items: DataFrame,
                             products: DataFrame, settings: BuildSettings = DEFAULT_SETTINGS,
                             partitions: int | None = None) -> DataFrame:
     """Gap-free daily ledger per product at its current centre, first-seen to ``as_of``."""
     spark = inventory_items.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    movements = daily_inventory_movements(inventory_items, order_items, products)
-    starts = ledger_starts(products, inventory_items, order_items)
-    balances = running_balances(movements, starts, n)
-    return fill_ledger(balances, starts, settings.as_of, settings.low_stock)
+    rows = ledger_rows(inventory_items, order_items, products, n)
+    return fill_ledger_rows(rows, settings.as_of, settings.low_stock)
 
 
 def fct_inventory_snapshots_dense(inventory_items: DataFrame, order_items: DataFrame,
