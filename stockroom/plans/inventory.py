@@ -224,7 +224,8 @@ def fill_ledger(balances: DataFrame, starts: DataFrame, as_of: dt.date,
 
 
 def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: DataFrame,
-                partitions: int) -> DataFrame:
+                partitions: int, anchor: DataFrame | None = None,
+                anchor_day: dt.date | None = None) -> DataFrame:
     """Sparse rows of every ledger in one pass over each input.
 
     One flow table holds receipts (at the unit's centre), a ``seen`` marker
@@ -242,7 +243,14 @@ def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: Da
     A partition holds one product's active days, bounded by the calendar and
     not by its sales, so a best-selling product never overloads a task.
     Output: one row per active day and ledger with ``first_seen``, the day's
-    flows, running closes, nets, ``last_restocked_at`` and ``next_dt``.
+    flows, running closes, nets, ``last_restocked_at``, ``next_dt`` and
+    ``floor_day``.
+
+    With ``anchor`` (stored balances on ``anchor_day`` of the ledgers already
+    stored: product_id, distribution_center_id, a_units, a_cost, a_value,
+    a_restock, a_started) those ledgers restart from the anchor: their flows
+    up to the anchor day are replaced by one opening row on it, and only days
+    after it are produced (``floor_day``).
     """
     key = ["product_id", "distribution_center_id"]
     units = inventory_items.select(
@@ -303,17 +311,47 @@ def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: Da
         *[F.col(f"{m}_{k}") for m in ["cost", "value"] for k in _KINDS],
         (F.col("units_received") + F.col("units_sold") + F.col("units_returned"))
         .cast("int").alias("_flows"))
+    keep_actual = F.col("distribution_center_id").eqNullSafe(F.col("home"))
+    if anchor is not None:
+        stored_pairs = broadcast_if_small(anchor.select(
+            "product_id", F.col("distribution_center_id").alias("home"),
+            F.lit(True).alias("_stored")))
+        located = located.join(stored_pairs, ["product_id", "home"], "left")
+        keep_actual = keep_actual & (F.col("_stored").isNull() | (F.col("dt") > F.lit(anchor_day)))
     rows = (located
             .withColumn("_n", first_of_product)
             .select("product_id", "first_seen", "home", F.inline(F.filter(
-                F.array(F.when(F.col("_n") == 1, marker),
-                        F.when(F.col("distribution_center_id").eqNullSafe(F.col("home")),
-                               actual)),
+                F.array(F.when(F.col("_n") == 1, marker), F.when(keep_actual, actual)),
                 lambda r: r.isNotNull()))))
+    rows = (rows.withColumn("restock_day", F.when(F.col("units_received") > 0, F.col("dt")))
+            .withColumn("floor_day", F.lit(None).cast("date")))
+    if anchor is not None:
+        # Opening rows: the stored close (started) or a not-yet-started marker.
+        zero_count = F.lit(0).cast("bigint")
+        opening = anchor.select(
+            F.lit(anchor_day).alias("dt"), "product_id", "distribution_center_id",
+            F.lit(None).cast("date").alias("first_seen"),
+            F.col("distribution_center_id").alias("home"),
+            F.coalesce("a_units", zero_count).alias("units_received"),
+            zero_count.alias("units_sold"), zero_count.alias("units_returned"),
+            F.coalesce("a_cost", zero).alias("cost_received"),
+            zero.alias("cost_sold"), zero.alias("cost_returned"),
+            F.coalesce("a_value", zero).alias("value_received"),
+            zero.alias("value_sold"), zero.alias("value_returned"),
+            F.when(F.col("a_started"), 1).otherwise(0).alias("_flows"),
+            F.col("a_restock").alias("restock_day"),
+            F.lit(anchor_day + dt.timedelta(days=1)).alias("floor_day"))
+        rows = rows.unionByName(opening.repartition(partitions, "product_id"))
     sums = [F.sum(f"units_{k}").alias(f"units_{k}") for k in _KINDS]
     sums += [F.sum(f"{m}_{k}").alias(f"{m}_{k}") for m in ["cost", "value"] for k in _KINDS]
     merged = rows.groupBy("dt", "product_id", "distribution_center_id").agg(
-        F.max("first_seen").alias("first_seen"), F.sum("_flows").alias("_flows"), *sums)
+        F.max("first_seen").alias("first_seen"), F.sum("_flows").alias("_flows"),
+        F.max("restock_day").alias("restock_day"), F.max("floor_day").alias("_floor"), *sums)
+    # A stored ledger's floor holds for all of its rows.
+    merged = merged.withColumn("floor_day", F.max("_floor").over(
+        Window.partitionBy("product_id", "distribution_center_id"))).drop("_floor")
+    merged = merged.withColumn("first_seen", F.max("first_seen").over(
+        Window.partitionBy("product_id")))
 
     w = Window.partitionBy(*key).orderBy("dt")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -325,8 +363,7 @@ def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: Da
         out = (out.withColumn(f"{measure}_net", net)
                .withColumn(f"{measure}_close", F.when(F.col("_started"), F.sum(net).over(run))))
     return (out
-            .withColumn("last_restocked_at",
-                        F.max(F.when(F.col("units_received") > 0, F.col("dt"))).over(run))
+            .withColumn("last_restocked_at", F.max("restock_day").over(run))
             .withColumn("next_dt", F.lead("dt").over(w)))
 
 
@@ -334,7 +371,7 @@ def fill_ledger_rows(rows: DataFrame, as_of: dt.date, low_stock: int) -> DataFra
     """One output row per day from each sparse row to the day before the next one
     (the last to ``as_of``); quiet days carry the close with zero flows."""
     as_of_lit = F.lit(as_of)
-    start = F.greatest(F.col("dt"), F.col("first_seen"))
+    start = F.greatest(F.col("dt"), F.col("first_seen"), F.col("floor_day"))
     end = F.least(F.coalesce(F.date_sub("next_dt", 1), as_of_lit), as_of_lit)
     days = rows.filter(start <= end).select("*", F.explode(F.sequence(start, end)).alias("day"))
     today = F.col("day") == F.col("dt")
