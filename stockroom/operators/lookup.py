@@ -12,11 +12,12 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The count runs once on the lookup side only (a small scan), so the size
-    bound is measured rather than assumed. Above the bound the join falls
-    back to a shuffled join, where AQE's skew handling splits hot keys.
+    The count runs once on the lookup side only (a distributed count of a
+    small table), so the size bound is measured rather than assumed. Above the
+    bound the join falls back to a shuffled join, where AQE's skew handling
+    splits hot keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

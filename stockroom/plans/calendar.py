@@ -47,7 +47,7 @@ def calendar_attributes(days: DataFrame) -> DataFrame:
         is_weekend(d).alias("is_weekend"))
 
 
-# Reference SQL (DuckDB over the raw tables) ------------------------------------
+# DuckDB SQL stating what the jobs above return, for tests ----------------------
 
 DIM_DATES_SQL = """
 WITH days AS (

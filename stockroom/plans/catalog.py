@@ -144,7 +144,7 @@ def product_first_seen(products: DataFrame, inventory_items: DataFrame,
                     least_strict("first_receipt_at", "first_item_at").alias("first_seen_at")))
 
 
-# Reference SQL (DuckDB over the raw tables) ------------------------------------
+# DuckDB SQL stating what the jobs above return, for tests ----------------------
 
 _MEASURES_SQL = """
 inv AS (

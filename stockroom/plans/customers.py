@@ -77,7 +77,7 @@ def dim_customers(users: DataFrame, orders: DataFrame, order_items: DataFrame,
         .alias("is_active_customer"))
 
 
-# Reference SQL (DuckDB over the raw tables) ------------------------------------
+# DuckDB SQL stating what the jobs above return, for tests ----------------------
 
 DIM_CUSTOMERS_SQL = f"""
 WITH {_STAGED},

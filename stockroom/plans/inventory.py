@@ -288,8 +288,11 @@ def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: Da
         for k in _KINDS:
             aggs.append(F.coalesce(F.sum(F.when(kind == k, F.col(measure))), zero)
                         .alias(f"{measure}_{k}"))
-    daily = (flows.repartition(partitions, "product_id")
-             .groupBy("dt", "product_id", "distribution_center_id").agg(*aggs))
+    # Aggregate first (combined map-side and spread by day), then partition the
+    # small daily rows by product: a best-selling product's flows never meet in
+    # one task, and its daily rows are bounded by the calendar.
+    daily = (flows.groupBy("dt", "product_id", "distribution_center_id").agg(*aggs)
+             .repartition(partitions, "product_id"))
 
     by_product = Window.partitionBy("product_id")
     first_receipt = F.min(F.when(F.col("units_received") > 0, F.col("dt"))).over(by_product)
@@ -505,7 +508,7 @@ def inventory_average_cost_ledger(inventory_items: DataFrame, order_items: DataF
     return active.unionByName(pre)
 
 
-# Reference SQL (DuckDB over the raw tables) ------------------------------------
+# DuckDB SQL stating what the jobs above return, for tests ----------------------
 # The ledger is stated densely (every product x day, cumulative sums over the
 # dense grid), independently of the sparse-then-fill method above.
 

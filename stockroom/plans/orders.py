@@ -158,7 +158,7 @@ def build_fct_orders(orders: DataFrame, metrics: DataFrame,
         .alias("order_derived_status"))
 
 
-# Reference SQL (DuckDB over the raw tables) ------------------------------------
+# DuckDB SQL stating what the jobs above return, for tests ----------------------
 
 FCT_ORDER_ITEMS_SQL = f"""
 WITH {_STAGED}

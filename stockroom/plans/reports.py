@@ -282,7 +282,7 @@ def inventory_days_of_supply(ledger: DataFrame, settings: BuildSettings = DEFAUL
                                F.col("units_on_hand").cast("double") / F.col("avg_daily_sold"))))
 
 
-# Reference SQL (DuckDB over the raw tables) ------------------------------------
+# DuckDB SQL stating what the jobs above return, for tests ----------------------
 
 CUSTOMER_VALUE_BY_SIGNUP_SOURCE_SQL = f"""
 WITH d AS ({_DIM_CUSTOMERS})

@@ -95,7 +95,7 @@ def fct_sessions(events: DataFrame, settings: BuildSettings = DEFAULT_SETTINGS)
     return fct_sessions_from_summary(session_summary(events), settings)
 
 
-# Reference SQL (DuckDB over the raw tables) ------------------------------------
+# DuckDB SQL stating what the jobs above return, for tests ----------------------
 
 FCT_SESSIONS_SQL = f"""
 WITH {_STAGED},

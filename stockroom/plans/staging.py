@@ -167,7 +167,7 @@ class Staged:
         return self._get("web_events")
 
 
-# Reference SQL (DuckDB, over the raw tables as views) -------------------------
+# DuckDB SQL stating what the staging functions return, for tests ---------------
 # Each constant states what the staging function above returns, for tests.
 
 def sql_time(c: str) -> str:

@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB and comparing results with Spark's."""
+"""Running the DuckDB statement of a result and comparing it with Spark's."""
 
 from __future__ import annotations
 
