@@ -100,16 +100,51 @@ def order_metrics(order_items: DataFrame, inventory_items: DataFrame) -> DataFra
 
 def order_sequence(orders: DataFrame) -> DataFrame:
     """Number each customer's orders both ways by (created time, order id), NULL
-    times last, and attach the neighbouring orders' created times."""
+    times last, and attach the neighbouring orders' created times.
+
+    A customer's orders are not funnelled into one task: they are numbered in
+    pieces of one customer and one order day, so a customer holding a large
+    share of all orders is spread over as many window groups as it has order
+    days. A table with one row per piece (its size and first and last created
+    times) gives each piece its offset and the neighbours across piece
+    boundaries; that window runs over at most one row per customer and day.
+    """
     created = F.col("order_created_at")
-    by_user = Window.partitionBy("user_id")
-    asc = by_user.orderBy(created.asc_nulls_last(), F.col("order_id").asc())
-    desc = by_user.orderBy(created.desc_nulls_first(), F.col("order_id").desc())
-    return (orders
-            .withColumn("user_order_number_asc", F.row_number().over(asc))
-            .withColumn("user_order_number_desc", F.row_number().over(desc))
-            .withColumn("user_previous_order_created_at", F.lag(created).over(asc))
-            .withColumn("user_next_order_created_at", F.lead(created).over(asc)))
+    order = [created.asc_nulls_last(), F.col("order_id").asc()]
+    pieces = orders.withColumn("_day", F.to_date(created))
+    local = Window.partitionBy("user_id", "_day").orderBy(*order)
+    numbered = (pieces
+                .withColumn("_rn", F.row_number().over(local))
+                .withColumn("_prev", F.lag(created).over(local))
+                .withColumn("_next", F.lead(created).over(local)))
+    sizes = pieces.groupBy("user_id", "_day").agg(
+        F.count(F.lit(1)).alias("_size"),
+        F.min_by(created, F.struct(created.isNull(), created, F.col("order_id")))
+        .alias("_first_at"),
+        F.max_by(created, F.struct(created.isNull(), created, F.col("order_id")))
+        .alias("_last_at"))
+    across = Window.partitionBy("user_id").orderBy(F.col("_day").asc_nulls_last())
+    edges = (sizes
+             .withColumn("_offset", F.coalesce(F.sum("_size").over(
+                 across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("_total", F.sum("_size").over(Window.partitionBy("user_id")))
+             .withColumn("_before", F.lag("_last_at").over(across))
+             .withColumn("_after", F.lead("_first_at").over(across))
+             .select(F.col("user_id").alias("_user"), F.col("_day").alias("_piece_day"),
+                     "_size", "_offset", "_total", "_before", "_after"))
+    joined = numbered.join(edges, F.col("user_id").eqNullSafe(F.col("_user"))
+                           & F.col("_day").eqNullSafe(F.col("_piece_day")))
+    asc = F.col("_rn") + F.col("_offset")
+    return (joined
+            .withColumn("user_order_number_asc", asc.cast("int"))
+            .withColumn("user_order_number_desc", (F.col("_total") - asc + 1).cast("int"))
+            .withColumn("user_previous_order_created_at",
+                        F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev")))
+            .withColumn("user_next_order_created_at",
+                        F.when(F.col("_rn") == F.col("_size"), F.col("_after"))
+                        .otherwise(F.col("_next")))
+            .drop("_day", "_user", "_piece_day", "_rn", "_prev", "_next", "_size", "_offset",
+                  "_total", "_before", "_after"))
 
 
 def profitability(net_revenue, items_cost, margin) -> F.Column:
