@@ -117,7 +117,8 @@ def merge_upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
 def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, key: str,
                           month_col: Column | str, work_root: str,
-                          key_fixes_month: bool = False) -> list[str | None]:
+                          key_fixes_month: bool = False,
+                          append_before: str | None = None) -> list[str | None]:
     """Upsert ``updates`` into the partitioned table at ``path`` on ``key``.
 
     Touched months are those of the updated rows plus those where stored rows
@@ -125,6 +126,12 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, ke
     partition). When the key itself determines the month (a key hashed from
     the day) the stored keys need not be scanned. Only the touched partitions
     are rewritten. Returns the touched months.
+
+    With ``append_before`` (a month, for keys that fix their month), updated
+    rows of earlier months whose keys are not stored yet are appended to their
+    months instead of rewriting them; only their key column is read to find
+    that out. Matched rows still go through the rewrite, so a rerun after an
+    interrupted run replaces what it appended instead of adding it twice.
     """
     stored = spark.read.parquet(path)
     staging = f"{work_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
@@ -133,6 +140,17 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, ke
     (updates.withColumn(PARTITION_COLUMN, month_of(month_col))
      .write.mode("errorifexists").parquet(f"{staging}/updates"))
     updates = spark.read.parquet(f"{staging}/updates")
+    if append_before is not None and key_fixes_month:
+        old = F.col(PARTITION_COLUMN) < F.lit(append_before)
+        old_months = [r[0] for r in updates.filter(old).select(PARTITION_COLUMN)
+                      .distinct().collect()]
+        stored_keys = stored.filter(_month_filter(old_months)).select(key)
+        fresh = updates.filter(old).join(stored_keys, key, "left_anti")
+        fresh.write.mode("errorifexists").parquet(f"{staging}/fresh")
+        fresh = spark.read.parquet(f"{staging}/fresh")
+        updates = updates.join(fresh.select(key), key, "left_anti")
+    else:
+        fresh = None
     keys = updates.select(key)
     touched = updates.select(PARTITION_COLUMN)
     if not key_fixes_month:
@@ -141,6 +159,9 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, ke
     touched_rows = touched.distinct().collect()
     # Bounded by the number of months in the table: metadata, not data.
     months = [r[0] for r in touched_rows]
+    if fresh is not None:
+        (fresh.select(*stored.columns).sortWithinPartitions(PARTITION_COLUMN)
+         .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path))
     if not months:
         return []
     kept = stored.filter(_month_filter(months))

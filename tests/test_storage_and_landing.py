@@ -108,3 +108,22 @@ def test_restartable_ingest_takes_each_file_once(spark, scratch):
     report = landing.load_report(spark, raw_root, ["distribution_centers"])
     assert sorted((r.file_source, r.rows) for r in report.collect()) == [
         ("distribution_centers/dc_1.csv.gz", 2), ("distribution_centers/dc_2.csv.gz", 1)]
+
+
+def test_append_before_keeps_reruns_exact(spark, scratch):
+    """Old-month rows with new keys are appended; an old-month row whose key is
+    stored is replaced; a rerun of the same merge changes nothing."""
+    day = dt.date
+    stored = spark.createDataFrame([("2024-01-05", day(2024, 1, 5), 1),
+                                    ("2024-03-05", day(2024, 3, 5), 3)], "k string, d date, v long")
+    path = f"{scratch}/fact"
+    storage.write_partitioned(stored, path, "d")
+    updates = spark.createDataFrame([("2024-01-05", day(2024, 1, 5), 10),
+                                     ("2024-01-09", day(2024, 1, 9), 9),
+                                     ("2024-03-05", day(2024, 3, 5), 30)],
+                                    "k string, d date, v long")
+    for _ in range(2):
+        storage.merge_into_partitions(spark, path, updates, "k", "d", f"{scratch}/work",
+                                      key_fixes_month=True, append_before="2024-03")
+        got = spark.read.parquet(path).drop("month_part")
+        assert normalize(got.collect()) == normalize(updates.collect())
