@@ -159,11 +159,18 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, ke
     touched_rows = touched.distinct().collect()
     # Bounded by the number of months in the table: metadata, not data.
     months = [r[0] for r in touched_rows]
+    if months:
+        _rewrite_months(spark, path, stored, updates, key, months, staging)
     if fresh is not None:
+        # After the rewrite, which would otherwise replace the appended files.
         (fresh.select(*stored.columns).sortWithinPartitions(PARTITION_COLUMN)
          .write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path))
-    if not months:
-        return []
+    return months
+
+
+def _rewrite_months(spark: SparkSession, path: str, stored: DataFrame, updates: DataFrame,
+                    key: str, months: list, staging: str) -> None:
+    """Replace the given months of ``path`` by their stored rows merged with ``updates``."""
     kept = stored.filter(_month_filter(months))
     merged = merge_upsert(kept, updates.select(*stored.columns), key)
     (merged.sortWithinPartitions(PARTITION_COLUMN)
@@ -179,4 +186,3 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, ke
         folder = month if month is not None else "__HIVE_DEFAULT_PARTITION__"
         (stored.select(*data_columns).limit(0)
          .write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={folder}"))
-    return months
