@@ -1,16 +1,20 @@
 """Inventory flows and the gap-free daily inventory ledger.
 
-The ledger is built sparse-first:
-
-1. ``daily_inventory_movements``: receipts, sales and returns aggregated to one
-   row per active (day, product, centre). Map-side partial aggregation absorbs
-   hot products before the shuffle.
-2. Running balances are computed with windows over those sparse rows only
-   (one row per active day, so a window partition is bounded by the number of
-   days, never by the number of sales).
+The ledger is built sparse-first (``ledger_rows`` then ``fill_ledger_rows``):
+
+1. Receipts, item markers, sales and returns are aggregated to one row per
+   active (day, product, centre). Map-side partial aggregation absorbs hot
+   products before the shuffle.
+2. Running balances are windows over those sparse rows only (one row per
+   active day, so a window partition is bounded by the number of days, never
+   by the number of sales).
 3. Each sparse row is exploded over the quiet days until the next active day
    (``sequence`` + ``explode``), which is linear in the output; no product x
-   calendar cross join and no range join are needed.
+   calendar cross join and no range join is needed.
+
+``daily_inventory_movements`` publishes step 1 on its own, and
+``fct_inventory_snapshots_dense`` builds the same ledger the dense way for
+comparison.
 """
 
 from __future__ import annotations
@@ -122,31 +126,6 @@ def ledger_starts(products: DataFrame, inventory_items: DataFrame,
                     F.to_date("first_seen_at").alias("first_seen")))
 
 
-def running_balances(movements: DataFrame, starts: DataFrame, partitions: int) -> DataFrame:
-    """Cumulative balances on active days of each ledger (product at its current centre).
-
-    Sparse rows are hash-partitioned by (product, centre) with an explicit
-    partition count, which both windows reuse and which keeps AQE from
-    collapsing the later gap-fill (the large output) into a few tasks.
-    """
-    key = ["product_id", "distribution_center_id"]
-    m = movements.join(starts, key)
-    m = m.repartition(partitions, *key)
-    w = Window.partitionBy(*key).orderBy("dt")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = m
-    for measure in ["units", "cost", "value"]:
-        net = F.col(f"{measure}_received") - F.col(f"{measure}_sold") + F.col(f"{measure}_returned")
-        out = out.withColumn(f"{measure}_net", net)
-        out = out.withColumn(f"{measure}_close", F.sum(f"{measure}_net").over(run))
-    # A carried-in opening balance brings its own restock date.
-    restock = (F.col("restock_day") if "restock_day" in m.columns
-               else F.when(F.col("units_received") > 0, F.col("dt")))
-    return (out
-            .withColumn("last_restocked_at", F.max(restock).over(run))
-            .withColumn("next_dt", F.lead("dt").over(w)))
-
-
 def _ledger_row(day: Column, product: Column, center: Column, units_open, units_close,
                 restocked, received, sold, returned, cost_open, cost_close, value_open,
                 value_close, low_stock: int) -> list[Column]:
@@ -171,58 +150,6 @@ def _ledger_row(day: Column, product: Column, center: Column, units_open, units_
     ]
 
 
-def fill_ledger(balances: DataFrame, starts: DataFrame, as_of: dt.date,
-                low_stock: int, from_day: dt.date | str | None = None) -> DataFrame:
-    """Expand sparse balances to one row per day from each product's start to ``as_of``.
-
-    An active day keeps its flows and opens at its close minus the day's net
-    flow; each following quiet day opens and closes at that close with zero
-    flows. Days between the start and the first flow have NULL balances.
-    With ``from_day`` (a date, or the name of a column of both inputs that
-    may be NULL) only days from it onwards are produced.
-    """
-    as_of_lit = F.lit(as_of)
-    if from_day is None:
-        floor = []
-    else:
-        floor = [F.col(from_day) if isinstance(from_day, str) else F.lit(from_day)]
-    start = F.greatest(F.col("dt"), F.col("first_seen"), *floor)
-    end = F.least(F.coalesce(F.date_sub("next_dt", 1), as_of_lit), as_of_lit)
-    active = balances.filter(start <= end).select(
-        "*", F.explode(F.sequence(start, end)).alias("day"))
-    today = F.col("day") == F.col("dt")
-    zero = F.lit(0)
-    active_rows = active.select(*_ledger_row(
-        F.col("day"), F.col("product_id"), F.col("distribution_center_id"),
-        F.when(today, F.col("units_close") - F.col("units_net")).otherwise(F.col("units_close")),
-        F.col("units_close"),
-        F.col("last_restocked_at"),
-        F.when(today, F.col("units_received")).otherwise(zero),
-        F.when(today, F.col("units_sold")).otherwise(zero),
-        F.when(today, F.col("units_returned")).otherwise(zero),
-        F.when(today, F.col("cost_close") - F.col("cost_net")).otherwise(F.col("cost_close")),
-        F.col("cost_close"),
-        F.when(today, F.col("value_close") - F.col("value_net")).otherwise(F.col("value_close")),
-        F.col("value_close"),
-        low_stock))
-
-    # Days before the first flow at the product's centre (or all days if none).
-    key = ["product_id", "distribution_center_id"]
-    first_flow = balances.groupBy(*key).agg(F.min("dt").alias("first_flow"))
-    pre_end = F.least(F.coalesce(F.date_sub("first_flow", 1), as_of_lit), as_of_lit)
-    pre_start = F.greatest(F.col("first_seen"), *floor) if floor else F.col("first_seen")
-    pre = (starts.join(first_flow, key, "left")
-           .filter(pre_start <= pre_end)
-           .select(*key, F.explode(F.sequence(pre_start, pre_end)).alias("day")))
-    null_long = F.lit(None).cast("bigint")
-    null_money = F.lit(None).cast(MONEY)
-    pre_rows = pre.select(*_ledger_row(
-        F.col("day"), F.col("product_id"), F.col("distribution_center_id"),
-        null_long, null_long, F.lit(None).cast("date"), zero, zero, zero,
-        null_money, null_money, null_money, null_money, low_stock))
-    return active_rows.unionByName(pre_rows)
-
-
 def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: DataFrame,
                 partitions: int, anchor: DataFrame | None = None,
                 anchor_day: dt.date | None = None) -> DataFrame:
@@ -459,17 +386,17 @@ def inventory_average_cost_ledger(inventory_items: DataFrame, order_items: DataF
 
     avg_cost_at_close = round(units_at_close x cum_cost / cum_units, 2), half up,
     computed by multiplying before dividing so no precision is lost; 0 before
-    any receipt, NULL when the closing units are NULL.
+    any receipt, NULL while the closing units are NULL. Runs on the same sparse
+    rows and partitioning as the ledger, so the cumulative receipts are one
+    more window without another shuffle.
     """
     spark = inventory_items.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    movements = daily_inventory_movements(inventory_items, order_items, products)
-    starts = ledger_starts(products, inventory_items, order_items)
-    balances = running_balances(movements, starts, n)
     key = ["product_id", "distribution_center_id"]
+    rows = ledger_rows(inventory_items, order_items, products, n)
     run = Window.partitionBy(*key).orderBy("dt").rowsBetween(Window.unboundedPreceding,
                                                              Window.currentRow)
-    with_cum = (balances
+    with_cum = (rows
                 .withColumn("cum_units", F.sum("units_received").over(run))
                 .withColumn("cum_cost", F.sum("cost_received").over(run))
                 .withColumn("cum_value", F.sum("value_received").over(run)))
@@ -482,30 +409,18 @@ def inventory_average_cost_ledger(inventory_items: DataFrame, order_items: DataF
         den = F.col("cum_units").cast("decimal(20,0)")
         magnitude = F.floor((F.abs(num) * 2 + den) / (den * 2))
         cents = F.when(num < 0, -magnitude).otherwise(magnitude)
-        return F.when(F.col("cum_units") == 0, F.lit(0).cast(MONEY)).otherwise(
-            (cents / 100).cast(MONEY))
+        return (F.when(F.col("units_close").isNull(), F.lit(None).cast(MONEY))
+                .when(F.col("cum_units") == 0, F.lit(0).cast(MONEY))
+                .otherwise((cents / 100).cast(MONEY)))
 
-    valued = with_cum.select(*key, "dt", "next_dt", "first_seen",
-                             F.col("units_close"),
-                             average("cum_cost").alias("avg_cost"),
-                             average("cum_value").alias("avg_value"))
     as_of = F.lit(settings.as_of)
     start = F.greatest(F.col("dt"), F.col("first_seen"))
     end = F.least(F.coalesce(F.date_sub("next_dt", 1), as_of), as_of)
-    active = valued.filter(start <= end).select(
+    return with_cum.filter(start <= end).select(
         F.explode(F.sequence(start, end)).alias("dt"), *key,
-        F.col("units_close").alias("units_at_close"),
-        F.col("avg_cost").alias("avg_cost_at_close"),
-        F.col("avg_value").alias("avg_value_at_close"))
-    first_flow = balances.groupBy(*key).agg(F.min("dt").alias("first_flow"))
-    pre_end = F.least(F.coalesce(F.date_sub("first_flow", 1), as_of), as_of)
-    pre = (starts.join(first_flow, key, "left")
-           .filter(F.col("first_seen") <= pre_end)
-           .select(F.explode(F.sequence(F.col("first_seen"), pre_end)).alias("dt"), *key,
-                   F.lit(None).cast("bigint").alias("units_at_close"),
-                   F.lit(None).cast(MONEY).alias("avg_cost_at_close"),
-                   F.lit(None).cast(MONEY).alias("avg_value_at_close")))
-    return active.unionByName(pre)
+        F.col("units_close").cast("bigint").alias("units_at_close"),
+        average("cum_cost").alias("avg_cost_at_close"),
+        average("cum_value").alias("avg_value_at_close"))
 
 
 # DuckDB SQL stating what the jobs above return, for tests ----------------------
