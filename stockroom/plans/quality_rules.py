@@ -118,6 +118,19 @@ def accepted_value_findings(m: Marts) -> DataFrame:
     ])
 
 
+# Declared relationships as (child model.column, parent model.column).
+RELATIONSHIP_RULES = [
+    ("stage_order_items.order_id", "stage_orders.order_id"),
+    ("stage_order_items.user_id", "stage_users.user_id"),
+    ("stage_order_items.product_id", "stage_products.product_id"),
+    ("stage_order_items.inventory_item_id", "stage_inventory_items.inventory_item_id"),
+    ("stage_orders.user_id", "stage_users.user_id"),
+    ("stage_events.user_id", "stage_users.user_id"),
+    ("stage_inventory_items.product_id", "stage_products.product_id"),
+    ("stage_products.distribution_center_id", "stage_distribution_centers.distribution_center_id"),
+]
+
+
 def relationship_findings(m: Marts) -> DataFrame:
     """Child keys without a parent among the current staged rows."""
     st = m.staged
@@ -345,12 +358,9 @@ def quality_report(m: Marts) -> DataFrame:
         found = accepted.filter((F.col("model_name") == model) & (F.col("column_name") == column))
         rows.append(_rule_row("accepted", model, column, _count_rows(found, "occurrences")))
     rel = relationship_findings(m)
-    rows.append(rel.groupBy("child", "parent").agg(F.count(F.lit(1)).alias("failures"))
-                .select(F.lit("relationship").alias("rule_kind"),
-                        F.col("child").alias("model_name"),
-                        F.concat(F.lit("-> "), F.col("parent")).alias("rule_name"),
-                        F.col("failures").cast("bigint").alias("failures"))
-                .withColumn("passed", F.lit(False)))
+    for child, parent in RELATIONSHIP_RULES:
+        orphans = rel.filter((F.col("child") == child) & (F.col("parent") == parent))
+        rows.append(_rule_row("relationship", child, f"-> {parent}", _count_rows(orphans)))
     for kind, findings in [("expression", expression_findings(m)),
                            ("conditional", conditional_not_null_findings(m))]:
         rows.append(findings.select(F.lit(kind).alias("rule_kind"), "model_name",
