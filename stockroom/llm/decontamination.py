@@ -156,3 +156,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 def items_digest(items: str = "items"):
     """SHA-256 of the comma-joined item ids, as lower-case hex."""
     return F.sha2(F.array_join(F.col(items), ","), 256)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
+                      item_text_col: str = "text", window: int = WINDOW,
+                      words_per_hit: int = 20) -> DataFrame:
+    """The documents that are not contaminated, with all their columns."""
+    numbered = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text_col].alias("text"))
+    found = find_contamination(numbered, benchmark, "row", "text", benchmark.columns[0], item_text_col,
+                               window, words_per_hit)
+    return found.filter(~F.col("contaminated")).select("row.*")

@@ -11,9 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockroom.llm import (
-    decontamination, fingerprints, language, near_duplicates, packing, quality, toxicity,
+    decontamination, fingerprints, language, near_duplicates, packing, page_text,
+    personal_data, quality, toxicity, web_archive,
 )
 from stockroom.llm.batches import fold
+from stockroom.session import new_work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -105,3 +107,33 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that agree in 85 of 100 five-word shingles; one of each is kept."""
     return near_duplicates.link_documents(_table(spark, root, "documents"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the plain cases, and all spans."""
+    docs = _table(spark, root, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_redactor(docs))
+    plain = F.filter("spans", lambda s: s["accepted"])
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.spans_as_text(plain), 256).alias("base_sha256"),
+        personal_data.spans_as_text(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and read every capture back through the index."""
+    pages = _table(spark, root, "pages")
+    folder = new_work_dir(spark, "web-archive")
+    web_archive.write_archive(pages, folder)
+    kind = pages.schema["page_id"].dataType
+    return web_archive.look_up(spark, folder, pages).select(
+        F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every page, laid out in blocks, lists and aligned tables."""
+    return page_text.extract_text(_table(spark, root, "pages")).select("page_id", "text")
+
