@@ -36,6 +36,8 @@ IMPLIED = {
     **{part: ({"tr", "td", "th", "thead", "tbody", "tfoot"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
 }
 LINE, GAP = "\n", "\n\n"
+# Stands for a blank of preformatted text until the page is laid out.
+KEPT_BLANK = "\0"
 
 
 class _Element:
@@ -57,15 +59,15 @@ def _flow(parts: list[str]) -> str:
     for part in parts:
         if part is LINE or part is GAP:
             gap = max(gap, part, key=len)
-        elif part:
-            if gap and out:
+        else:
+            if part[:1] == " " and (gap or not out or out[-1][-1] == " "):
+                part = part[1:]
+            if part and gap and out:
                 out[-1] = out[-1].rstrip(" ")
                 out.append(gap)
-            if part[0] == " " and (gap or not out or out[-1][-1] in " \n"):
-                part = part[1:]
-            gap = "" if part else gap
             if part:
                 out.append(part)
+                gap = ""
     return "".join(out).strip(" ")
 
 
@@ -124,6 +126,7 @@ def visible_text(page: str) -> str:
             text = html.unescape(text) if "&" in text else text
             if any(e.tag == "pre" for e in stack):
                 for i, line in enumerate(text.split("\n")):
+                    line = line.replace(" ", KEPT_BLANK)
                     stack[-1].parts += [LINE, line] if i else [line]
             else:
                 stack[-1].parts.append(BLANKS.sub(" ", text))
@@ -177,7 +180,7 @@ def visible_text(page: str) -> str:
             _close(stack)
     while len(stack) > 1:
         _close(stack)
-    return _flow(stack[0].parts)
+    return _flow(stack[0].parts).replace(KEPT_BLANK, " ")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -125,7 +125,7 @@ def fit_word_ratios(labelled: DataFrame, label_col: str = "toxic", text_col: str
     try:
         levels = counts.groupBy("letters").agg(
             F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
-            F.count_if(seen[0]).alias("toxic_kinds"), F.count_if(seen[1]).alias("ordinary_kinds")).collect()
+            *[F.sum(F.least(c, F.lit(DISCOUNT))).alias(f"{c}_freed") for c in ("toxic", "ordinary")]).collect()
         levels = [level for level in levels if level.toxic and level.ordinary]
         sizes = dict(counts.filter(both >= LEAST_SEEN).groupBy(size).count().collect())
         least, kept = max(sizes, default=0) + 1, 0
@@ -136,9 +136,9 @@ def fit_word_ratios(labelled: DataFrame, label_col: str = "toxic", text_col: str
         for level in levels:
             shared = both / (level.toxic + level.ordinary)
             toxic = (F.greatest(F.col("toxic") - DISCOUNT, F.lit(0.0))
-                     + DISCOUNT * level.toxic_kinds * shared) / level.toxic
+                     + level.toxic_freed * shared) / level.toxic
             ordinary = (F.greatest(F.col("ordinary") - DISCOUNT, F.lit(0.0))
-                        + DISCOUNT * level.ordinary_kinds * shared) / level.ordinary
+                        + level.ordinary_freed * shared) / level.ordinary
             ratio = F.when(F.col("letters") == level.letters, F.log(toxic / ordinary)).otherwise(ratio)
         found = (counts.filter((both >= LEAST_SEEN) & (size >= least))
                  .select("form", ratio.alias("ratio")).filter("ratio is not null").toArrow())
