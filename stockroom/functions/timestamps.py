@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Accepted text: date, time, optional 1-9 digit fraction, then " UTC".
-UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})? UTC$"
-_FRACTION_PATTERN = r"\.(\d{1,9}) UTC$"
+UTC_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d(\.\d{1,9})? UTC\z"
+_FRACTION_PATTERN = r"\.(\d{1,9}) UTC\z"
 
 
 def _piece(text: Column, start: int, length: int) -> Column:

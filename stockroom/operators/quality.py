@@ -19,6 +19,11 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def one_row_each(row: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """Turn a one-row aggregate into one row per struct of its values, without a second pass."""
+    return row.select(F.inline(F.array(*values)))
+
+
 def check_unique(df: DataFrame, column: str, model_name: str) -> DataFrame:
     """Non-null values that occur more than once, with their counts."""
     return (df.filter(F.col(column).isNotNull()).groupBy(column)
@@ -33,11 +38,12 @@ def check_not_null(df: DataFrame, columns: Sequence[str], model_name: str) -> Da
     aggs = [F.count(F.lit(1)).alias("_total")] + [
         F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(columns)]
     row = df.agg(*aggs)
-    return union_all([row.select(F.lit(model_name).alias("model_name"),
-                                 F.lit(c).alias("column_name"),
-                                 F.col(f"_n{i}").alias("null_rows"),
-                                 F.col("_total").alias("total_rows"))
-                      for i, c in enumerate(columns)])
+    return one_row_each(row, [F.struct(
+        F.lit(model_name).alias("model_name"),
+        F.lit(c).alias("column_name"),
+        F.col(f"_n{i}").alias("null_rows"),
+        F.col("_total").alias("total_rows"))
+        for i, c in enumerate(columns)])
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[str],
@@ -66,11 +72,12 @@ def check_expressions(df: DataFrame, rules: dict[str, Column], model_name: str)
     aggs = [F.count(F.lit(1)).alias("_total")] + [
         F.count(F.when(~rule, 1)).alias(f"_v{i}") for i, rule in enumerate(rules.values())]
     row = df.agg(*aggs)
-    return union_all([row.select(F.lit(model_name).alias("model_name"),
-                                 F.lit(name).alias("column_name"),
-                                 F.col(f"_v{i}").alias("violations"),
-                                 F.col("_total").alias("total_rows"))
-                      for i, name in enumerate(rules)])
+    return one_row_each(row, [F.struct(
+        F.lit(model_name).alias("model_name"),
+        F.lit(name).alias("column_name"),
+        F.col(f"_v{i}").alias("violations"),
+        F.col("_total").alias("total_rows"))
+        for i, name in enumerate(rules)])
 
 
 def check_conditional_not_null(df: DataFrame, rules: dict[str, Column],
@@ -82,11 +89,12 @@ def check_conditional_not_null(df: DataFrame, rules: dict[str, Column],
         aggs += [F.count(F.when(met & F.col(column).isNull(), 1)).alias(f"_v{i}"),
                  F.count(F.when(met, 1)).alias(f"_m{i}")]
     row = df.agg(*aggs)
-    return union_all([row.select(F.lit(model_name).alias("model_name"),
-                                 F.lit(column).alias("column_name"),
-                                 F.col(f"_v{i}").alias("violations"),
-                                 F.col(f"_m{i}").alias("rows_meeting_condition"))
-                      for i, column in enumerate(rules)])
+    return one_row_each(row, [F.struct(
+        F.lit(model_name).alias("model_name"),
+        F.lit(column).alias("column_name"),
+        F.col(f"_v{i}").alias("violations"),
+        F.col(f"_m{i}").alias("rows_meeting_condition"))
+        for i, column in enumerate(rules)])
 
 
 def check_aggregates_match(rule_name: str, left: DataFrame, left_agg: Column,

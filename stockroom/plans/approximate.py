@@ -1,40 +1,23 @@
 """Approximate distinct counts and quantiles that stay cheap over all history.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) in a single
-partially aggregated pass. Groups whose estimate is small are then recounted
-exactly on a semi-joined slice of the data, so low-cardinality groups are
-exact while large groups keep the sketch's bounded error.
+Distinct counts use theta sketches, built in a single partially aggregated pass. A sketch
+counts exactly until it is full, so small groups are exact and large ones within about 1%.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Relative standard deviation of the distinct-count sketch (about 1%).
-SKETCH_RSD = 0.01
-# Groups estimated at or below this many distinct values are recounted exactly.
-EXACT_BELOW = 1000
+# Entries of a sketch as a power of two; up to that many distinct values are counted exactly.
+SKETCH_SIZE = 14
 
 
-def distinct_estimates(df: DataFrame, keys: list[str], values: dict[str, str],
-                       exact_below: int = EXACT_BELOW, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Per group of ``keys``: approximate distinct count of each value column
-    (output name -> input column), exact where the estimate is small."""
-    est = df.groupBy(*keys).agg(*[
-        F.approx_count_distinct(col, rsd).alias(out) for out, col in values.items()])
-    result = est
-    for out, col in values.items():
-        small = est.filter(F.col(out) <= exact_below).select(*keys)
-        exact = (df.filter(F.col(col).isNotNull())
-                 .join(small, keys, "left_semi")
-                 .select(*keys, col).distinct()
-                 .groupBy(*keys).agg(F.count(F.lit(1)).alias(f"_{out}_exact")))
-        result = (result.join(exact, keys, "left")
-                  .withColumn(out, F.when(F.col(out) <= exact_below,
-                                          F.coalesce(F.col(f"_{out}_exact"), F.lit(0)))
-                              .otherwise(F.col(out)).cast("bigint"))
-                  .drop(f"_{out}_exact"))
-    return result
+def distinct_estimates(df: DataFrame, keys: list[str], values: dict[str, str]) -> DataFrame:
+    """Per group of ``keys``: estimated distinct count of each value column
+    (output name -> input column); NULLs do not count."""
+    return df.groupBy(*keys).agg(*[
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(col, SKETCH_SIZE)), F.lit(0))
+        .cast("bigint").alias(out) for out, col in values.items()])
 
 
 def approx_daily_unique_visitors(events: DataFrame) -> DataFrame:
@@ -50,7 +33,7 @@ def approx_daily_unique_visitors(events: DataFrame) -> DataFrame:
 def product_id_from_uri(uri: Column) -> Column:
     """Digits after a leading '/product/', before any '?'; NULL for other pages."""
     digits = F.regexp_extract(uri, r"^/product/(\d+)(?:\?|$)", 1)
-    return F.when(digits != "", digits.cast("bigint"))
+    return digits.try_cast("bigint")
 
 
 def approx_product_session_reach(events: DataFrame) -> DataFrame:

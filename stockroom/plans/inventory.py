@@ -402,12 +402,12 @@ def inventory_average_cost_ledger(inventory_items: DataFrame, order_items: DataF
                 .withColumn("cum_value", F.sum("value_received").over(run)))
 
     def average(total: str) -> Column:
-        # Exact half-up rounding in whole cents: floor((2|n| + d) / 2d) with the
+        # Exact half-up rounding in whole cents: (2|n| + d) div 2d with the
         # sign of n, where n = units x total cents and d = units received.
         num = F.col("units_close").cast("decimal(20,0)") * (F.col(total) * 100).cast(
             "decimal(20,0)")
         den = F.col("cum_units").cast("decimal(20,0)")
-        magnitude = F.floor((F.abs(num) * 2 + den) / (den * 2))
+        magnitude = F.call_function("div", F.abs(num) * 2 + den, den * 2)
         cents = F.when(num < 0, -magnitude).otherwise(magnitude)
         return (F.when(F.col("units_close").isNull(), F.lit(None).cast(MONEY))
                 .when(F.col("cum_units") == 0, F.lit(0).cast(MONEY))

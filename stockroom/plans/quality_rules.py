@@ -257,11 +257,10 @@ def aggregate_match_findings(m: Marts) -> DataFrame:
 def stock_conservation(ledger: DataFrame, inventory_items: DataFrame,
                        order_items: DataFrame) -> DataFrame:
     """Closing units on the ledger's last day against received - sold + returned."""
-    last_day = ledger.agg(F.max("dt").alias("dt"))
-    ledger_units = (ledger.join(last_day, "dt")
-                    .agg(F.coalesce(F.sum("total_inventory_in_stock_at_close"), F.lit(0))
-                         .cast("bigint").alias("ledger_units"))
-                    .select("ledger_units", F.lit(None).cast("bigint").alias("expected_units")))
+    per_day = ledger.groupBy("dt").agg(F.sum("total_inventory_in_stock_at_close").alias("units"))
+    ledger_units = per_day.agg(
+        F.coalesce(F.max_by(F.coalesce("units", F.lit(0)), "dt"), F.lit(0)).cast("bigint").alias("ledger_units")
+    ).select("ledger_units", F.lit(None).cast("bigint").alias("expected_units"))
     status = F.col("order_item_status")
     # Each unit adds one; each item not Cancelled removes one; each Returned item adds one back.
     deltas = inventory_items.select(F.lit(1).cast("bigint").alias("delta")).unionByName(

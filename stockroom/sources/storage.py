@@ -93,12 +93,13 @@ def stored_months(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_partitioned(df: DataFrame, path: str, month_col: Column | str) -> None:
-    """Full build: write ``df`` partitioned by the month of ``month_col``."""
+    """Full build: replace the table at ``path`` by ``df``, partitioned by the month of ``month_col``."""
     # Sorting by month inside each task keeps one open file per task while
     # writing; no shuffle funnels a whole month into one task.
     (df.withColumn(PARTITION_COLUMN, month_of(month_col))
      .sortWithinPartitions(PARTITION_COLUMN)
-     .write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(PARTITION_COLUMN).parquet(path))
 
 
 def _month_filter(months: list[str | None]) -> Column:
