@@ -15,6 +15,7 @@ from stockroom.llm import (
     personal_data, quality, toxicity, web_archive,
 )
 from stockroom.llm.batches import fold
+from stockroom.operators.lookup import broadcast_if_small
 from stockroom.session import new_work_dir
 
 
@@ -30,8 +31,10 @@ def learnable(spark: SparkSession, root: str, docs: DataFrame, label: str, folds
               held: int) -> DataFrame:
     """Texts with their label, without the documents of the held-out fold."""
     labels = _table(spark, root, "labels").select("doc_id", label).filter(F.col(label).isNotNull())
+    # Labels are small beside texts: up to a counted bound they go to the texts, not the texts
+    # through a shuffle.
     return docs.select("doc_id", "text").join(
-        labels.filter(fold("doc_id", folds) != held), "doc_id")
+        broadcast_if_small(labels.filter(fold("doc_id", folds) != held)), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
