@@ -101,9 +101,15 @@ def fct_sessions(spark: SparkSession, root: str,
 
 def fct_inventory_snapshots(spark: SparkSession, root: str,
                             settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The daily inventory ledger, stored partitioned by month and read back."""
+    from stockroom.plans import refresh
+    from stockroom.session import new_work_dir
     st = _staged(spark, root)
-    return inventory.fct_inventory_snapshots(st.inventory_items, st.order_items, st.products,
-                                             settings)
+    ledger = inventory.fct_inventory_snapshots(st.inventory_items, st.order_items, st.products,
+                                               settings)
+    path = f"{new_work_dir(spark, 'ledger')}/fct_inventory_snapshots"
+    refresh.store_fact(ledger, "fct_inventory_snapshots", path)
+    return refresh.read_fact(spark, path)
 
 
 # Inventory -----------------------------------------------------------------

@@ -7,10 +7,13 @@ all and reports failure counts per rule.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from stockroom.operators import quality as q
+from stockroom.plans.feeds import source_freshness
 from stockroom.plans.marts import Marts
 from stockroom.sources.schemas import RAW_KEYS, RAW_TABLES, STATUS_ORDER
 
@@ -65,6 +68,59 @@ UNIQUE_MART_COLUMNS = {
     "fct_inventory_snapshots": ["inventory_snapshot_sk"],
 }
 
+# Mart columns allowed to be NULL; all others are required. In the ledger, balances are NULL
+# before a product's first flow and the restock date before its first receipt.
+OPTIONAL_MART = {
+    "dim_dates": set(),
+    "dim_customers": {"user_age", "user_state", "last_order_completed_at", "last_order_returned_at",
+                      "last_order_cancelled_at", "first_order_at", "last_order_at"},
+    "dim_products": {"product_name", "product_brand", "product_first_added_at",
+                     "product_last_added_at", "product_first_ordered_at", "product_last_ordered_at",
+                     "product_last_sold_successfully_at", "product_last_returned_at",
+                     "product_last_cancelled_at"},
+    "dim_distribution_centers": set(),
+    "fct_order_items": {"order_item_shipped_at", "time_to_ship_item_mins",
+                        "order_item_delivered_at", "time_to_deliver_item_mins",
+                        "time_to_complete_order_item_mins", "order_item_returned_at",
+                        "time_to_return_item_mins"},
+    "fct_orders": {"user_previous_order_created_at", "days_since_prior_order",
+                   "user_next_order_created_at", "days_to_next_order", "order_shipped_at",
+                   "time_to_ship_mins", "order_delivered_at", "time_to_deliver_mins",
+                   "time_to_complete_order_mins", "order_returned_at", "time_to_return_mins"},
+    "fct_sessions": {"user_id", "user_sk"},
+    "fct_inventory_snapshots": {
+        "total_inventory_in_stock_at_open", "total_inventory_in_stock_at_close",
+        "total_inventory_cost_at_open", "total_inventory_cost_at_close",
+        "total_inventory_value_at_open", "total_inventory_value_at_close", "last_restocked_at"},
+}
+
+FLAG = [0, 1]
+MART_VOCABULARIES = {
+    "dim_dates": {
+        "day_name": ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"],
+        "month_name": ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov",
+                       "Dec"],
+        "is_weekend": FLAG},
+    "fct_order_items": {"order_item_status": STATUS_ORDER},
+    "fct_orders": {"order_status": STATUS_ORDER, "is_first_order": FLAG,
+                   "is_most_recent_order": FLAG},
+    "fct_sessions": {"session_by_logging_in": FLAG, "is_bounced_session": FLAG},
+    "fct_inventory_snapshots": {"is_out_of_stock": FLAG, "is_low_stock": FLAG},
+}
+
+# Mart columns whose values must occur in the staged model's column of the same name.
+MART_PARENTS = {
+    "dim_products": {"distribution_center_name": "stage_distribution_centers"},
+    "fct_order_items": {
+        "order_item_id": "stage_order_items", "order_id": "stage_orders", "user_id": "stage_users",
+        "product_id": "stage_products", "inventory_item_id": "stage_inventory_items",
+        "distribution_center_id": "stage_distribution_centers"},
+    "fct_orders": {"order_id": "stage_orders", "user_id": "stage_users"},
+    "fct_sessions": {"user_id": "stage_users"},
+    "fct_inventory_snapshots": {"product_id": "stage_products",
+                                "distribution_center_id": "stage_distribution_centers"},
+}
+
 RANGE_CHECKED_MARTS = ["dim_customers", "dim_products", "dim_distribution_centers",
                        "fct_orders", "fct_order_items", "fct_sessions",
                        "fct_inventory_snapshots"]
@@ -313,15 +369,48 @@ def _count_rows(findings: DataFrame, measure=None) -> DataFrame:
     return findings.agg(m.alias("failures"))
 
 
-def quality_report(m: Marts) -> DataFrame:
+def mart_column_report(m: Marts, model: str) -> DataFrame:
+    """Report rows of one mart's required columns, vocabularies and parents.
+
+    NULLs and odd values are counted in one pass over the mart.
+    """
+    df = m.table(model)
+    rules = {f"not_null:{c}": F.col(c).isNotNull() for c in df.columns
+             if c not in OPTIONAL_MART[model]}
+    rules.update({f"accepted:{c}": F.col(c).isin(*values)
+                  for c, values in MART_VOCABULARIES.get(model, {}).items()})
+    name = F.split("column_name", ":")
+    rows = [q.check_expressions(df, rules, model).select(
+        name[0].alias("rule_kind"), "model_name", name[1].alias("rule_name"),
+        F.col("violations").cast("bigint").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)]
+    for column, parent in MART_PARENTS.get(model, {}).items():
+        keys = df.filter(F.col(column).isNotNull()).select(column).distinct()
+        orphans = keys.join(staged_model(m, parent).select(column), column, "left_anti")
+        rows.append(_rule_row("relationship", f"{model}.{column}", f"-> {parent}.{column}",
+                              _count_rows(orphans)))
+    return q.union_all(rows)
+
+
+def freshness_report(m: Marts, checked_at: dt.datetime) -> DataFrame:
+    """One report row per raw feed, failed when its newest load is over a day old."""
+    stale = (F.col("status") == "error").cast("bigint")
+    return source_freshness(m.raw, checked_at).select(
+        F.lit("freshness").alias("rule_kind"), F.col("table_name").alias("model_name"),
+        F.lit("newest load").alias("rule_name"), F.coalesce(stale, F.lit(1)).alias("failures")
+    ).withColumn("passed", F.col("failures") == 0)
+
+
+def quality_report(m: Marts, checked_at: dt.datetime) -> DataFrame:
     """Failure counts for every declared rule: one row per rule, passed when 0.
 
     unique        repeated non-null values in staged ids and mart keys; raw
                   feeds are append-only, so their ids must be unique per landed
                   file up to exact repeats (conflicting versions fail);
-    not_null      NULLs in required staged columns;
+    not_null      NULLs in required staged and mart columns;
     accepted      rows with values outside the vocabulary;
     relationship  orphan child keys;
+    freshness     1 when a feed's newest load is over a day old at ``checked_at``;
     expression    rows breaking a range rule on a mart measure;
     conditional   NULLs where a related measure says a value applies;
     aggregates    1 when two reconciled totals differ;
@@ -370,6 +459,8 @@ def quality_report(m: Marts) -> DataFrame:
         F.lit("aggregates").alias("rule_kind"), F.lit("marts").alias("model_name"),
         "rule_name", F.when(F.col("passed"), 0).otherwise(1).cast("bigint").alias("failures"),
         "passed"))
+    rows += [mart_column_report(m, model) for model in OPTIONAL_MART]
+    rows.append(freshness_report(m, checked_at))
     conservation = stock_conservation(m.fct_inventory_snapshots, st.inventory_items,
                                       st.order_items)
     rows.append(conservation.select(

@@ -94,9 +94,9 @@ def stored_months(spark: SparkSession, path: str) -> list[str]:
 
 def write_partitioned(df: DataFrame, path: str, month_col: Column | str) -> None:
     """Full build: replace the table at ``path`` by ``df``, partitioned by the month of ``month_col``."""
-    # Sorting by month inside each task keeps one open file per task while
-    # writing; no shuffle funnels a whole month into one task.
-    (df.withColumn(PARTITION_COLUMN, month_of(month_col))
+    # Rebalancing gathers a month into few files; adaptive execution splits a large month over
+    # several tasks. The sort keeps one open file per task.
+    (df.withColumn(PARTITION_COLUMN, month_of(month_col)).hint("rebalance", PARTITION_COLUMN)
      .sortWithinPartitions(PARTITION_COLUMN)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(PARTITION_COLUMN).parquet(path))
