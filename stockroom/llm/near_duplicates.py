@@ -6,7 +6,9 @@ registers rate far below the threshold are left out, the rest is compared on its
 sets, and linked classes are joined into components.
 
 Links matter only for what they connect. So first every text is compared with its likeliest
-partner, and after that only candidates that are still in different components.
+partner, and after that only candidates that are still in different components. In bands
+shared by many texts, a first link goes to the band's centre; all pairs that are still apart
+are then compared block by block.
 """
 
 from __future__ import annotations
@@ -23,10 +25,12 @@ from stockroom.llm.batches import pieces, stored, texts_of
 from stockroom.llm.components import components
 from stockroom.llm.shingles import shingle_sets
 
-# Texts that share a band are compared pairwise up to this many; in more crowded bands
-# each is compared with a centre, in turns that end when one finds no new link. The first
-# centre is the text that resembles the others most, later ones are drawn.
+# Texts that share a band become candidate pairs up to this many; more crowded bands are
+# compared with a centre first and then in blocks.
 PAIRED = 32
+# Texts and characters per block, about.
+BLOCK_TEXTS = 1000
+BLOCK_CHARS = 8 << 20
 # Sets below this size get twice the bands, as few of their registers differ.
 SMALL = 64
 # Standard deviations by which registers may underrate a pair that is still compared.
@@ -67,19 +71,95 @@ def _paired(banded: DataFrame) -> DataFrame:
         F.col("id").alias("a"), F.col("other").alias("b"))
 
 
-def _stars(crowded: DataFrame, central: Column) -> DataFrame:
-    """Each text of a crowded band with the band's centre, the one of the highest ``central``.
+def _stars(crowded: DataFrame) -> DataFrame:
+    """Each text of a crowded band with the band's centre, the text in the most crowded bands.
 
-    ``crowded`` has one row per text (``id``, ``component``) and band. Texts that
-    are already in the centre's component are left out.
+    Copies resemble their common source most, so its bands are the most crowded.
     """
-    centres = crowded.groupBy("band").agg(
-        F.max_by("id", central).alias("centre"), F.max_by("component", central).alias("of"),
-        (F.min("component") != F.max("component")).alias("mixed")).filter("mixed")
-    return (crowded.join(centres, "band").filter("component <> of")
+    popular = crowded.groupBy("id").agg(F.sum("count").alias("popularity"))
+    crowded = crowded.join(popular, "id")
+    central = F.struct("popularity", F.xxhash64("id", "band"), "id")
+    centres = crowded.groupBy("band").agg(F.max_by("id", central).alias("centre"))
+    return (crowded.join(centres, "band").filter("id <> centre")
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")))
 
 
+def common_counts(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For every two sets the number of common elements, and the size of each set."""
+    sizes = np.array([len(s) for s in sets])
+    elements, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Elements of one set only are in no intersection.
+    column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[places]
+    row = np.repeat(np.arange(len(sets)), sizes)
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    width = 4096
+    for start in range(0, int((counts > 1).sum()), width):
+        first, last = np.searchsorted(column, [start, start + width])
+        held = np.zeros((len(sets), width), np.float32)
+        held[row[first:last], column[first:last] - start] = 1
+        common += held @ held.T
+    return common.astype(np.int64), sizes
+
+
+def _joining_links(sets: list[np.ndarray], component: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between sets that join all components which any link joins, without spare ones."""
+    common, sizes = common_counts(sets)
+    linked = (common > 0) & (100 * common >= percent * (sizes[:, None] + sizes - common))
+    component, links = component.copy(), []
+    for i, row in enumerate(linked):
+        near = np.flatnonzero(row & (component != component[i]))
+        for j in near[np.unique(component[near], return_index=True)[1]]:
+            links.append((i, int(j)))
+            component[component == component[j]] = component[i]
+    return links
+
+
+def _crowded_links(crowded: DataFrame, found: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links that join whatever is still apart in crowded bands, from comparing all such pairs.
+
+    A band's texts are dealt into blocks, and every two blocks are compared by one task. The
+    band's largest component has blocks of its own, which are not compared with each other.
+    """
+    members = (crowded.join(found, F.col("id") == F.col("node"), "left")
+               .select("id", "band", F.coalesce("component", "id").alias("component")))
+    mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    members = members.join(mixed.filter("low <> high").select("band"), "band")
+    sizes = texts.groupBy("id").agg(F.sum(F.length("text")).alias("chars"))
+    members = stored(members.join(sizes, "id"), "members")
+    whole = members.groupBy("band", "component").agg(F.count("id").alias("n"), F.sum("chars").alias("chars"))
+    whole = whole.groupBy("band").agg(F.max(F.struct("n", "component", "chars")).alias("main"),
+                                      F.sum("n").alias("n"), F.sum("chars").alias("chars"))
+
+    def blocks(n: Column, chars: Column) -> Column:
+        return F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(chars / BLOCK_CHARS), F.lit(1)).cast("int")
+
+    whole = whole.select("band", F.col("main.component").alias("main"),
+                         blocks(F.col("main.n"), F.col("main.chars")).alias("main_blocks"),
+                         blocks(F.col("n") - F.col("main.n"), F.col("chars") - F.col("main.chars")).alias("blocks"))
+    drawn, is_main = F.xxhash64("id", F.lit("block")), F.col("component") == F.col("main")
+    dealt = members.join(whole, "band").select(
+        "id", "band", "component", "blocks", "main_blocks",
+        F.when(is_main, F.col("blocks") + F.pmod(drawn, "main_blocks")).otherwise(F.pmod(drawn, "blocks"))
+        .cast("int").alias("block"))
+    last = F.col("blocks") - 1 + F.when(F.col("block") < F.col("blocks"), F.col("main_blocks")).otherwise(0)
+    dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), last))).select(
+        "id", "band", "component", F.least("block", "partner").alias("one"),
+        F.greatest("block", "partner").alias("other"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = [s for piece in pieces(rows.to_batches(), "text", 1 << 20)
+                for s in shingle_sets(texts_of(piece, "text"))]
+        component = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        links = np.array(_joining_links(sets, component, percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": rows["id"].take(pa.array(links[:, 0])), "b": rows["id"].take(pa.array(links[:, 1]))})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return (dealt.join(texts, "id").groupBy("band", "one", "other")
+            .applyInArrow(compare, f"a {kind}, b {kind}").distinct())
+
+
 def _promising(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """Pairs that the registers rate near or above ``threshold``, with the rating."""
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,29 +233,13 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     banded = sketches.select("id", F.explode("bands").alias("band")).join(ids, "id")
     crowds = banded.groupBy("band").count().filter(F.col("count") > PAIRED)
     crowded = stored(banded.join(crowds, "band"), "crowded")
-    # Copies resemble their common source most, so its bands are the most crowded.
-    popular = crowded.groupBy("id").agg(F.sum("count").alias("popularity"))
-    crowded = stored(crowded.drop("count").join(popular, "id"), "crowded")
     texts = named.filter("id is not null")
-
-    def stars(members: DataFrame, turn: int) -> DataFrame:
-        drawn = F.xxhash64("id", "band", F.lit(turn))
-        return _stars(members, F.struct(F.lit(0) if turn else F.col("popularity"), drawn, "id"))
-
-    pairs = _paired(banded).unionByName(stars(crowded.withColumn("component", F.col("id")), 0)).distinct()
+    pairs = _paired(banded).unionByName(_stars(crowded)).distinct()
     links = _first_links(stored(_promising(pairs, sketches, percent / 100), "candidates"), texts, percent)
     found = components(links)
-    turn = 1
-    while crowded.take(1):
-        members = (crowded.join(found, F.col("id") == F.col("node"), "left")
-                   .select("id", "band", F.coalesce("component", "id").alias("component")))
-        pairs = _promising(stars(members, turn).distinct(), sketches, percent / 100)
-        new = stored(_confirmed(pairs, texts, percent), "links")
-        if not new.take(1):
-            break
-        links = links.unionByName(new)
-        found = components(links)
-        turn += 1
+    if crowded.take(1):
+        rest = stored(_crowded_links(crowded, found, texts, percent), "links")
+        found = components(links.unionByName(rest))
 
     placed = (classes.join(found, F.col("id") == F.col("node"), "left")
               .select("digest", F.coalesce("component", "id").alias("component_id")))
