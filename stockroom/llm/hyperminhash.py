@@ -12,8 +12,9 @@ import numpy as np
 BUCKETS = 256
 MANTISSA_BITS = 10
 EMPTY = np.uint16(0xFFFF)
-# Registers per band and bands. Two sets of similarity 0.85 miss every band with a
-# probability below one in a million; at 0.5 a quarter share one.
+# Registers per band, and bands per series. Two sets that fill their registers and have a
+# similarity of 0.85 miss every band of one series with a probability below one in a million;
+# at 0.5 a quarter share one.
 BAND_ROWS = 7
 BANDS = BUCKETS // BAND_ROWS
 
@@ -25,6 +26,12 @@ _PER_ORDER = BANDS // len(_ORDERS)
 _WEIGHTS = np.random.default_rng(8).integers(0, 1 << 62, (BANDS, BAND_ROWS), dtype=np.int64) * 2 + 1
 
 
+def series_for(similarity: float) -> int:
+    """How many series of bands sets of ``similarity`` need to miss them all once in a million at most."""
+    missed = BANDS * np.log1p(-min(similarity, 0.99) ** BAND_ROWS)
+    return int(min(np.ceil(np.log(1e-6) / missed), len(_ORDERS)))
+
+
 def registers(sets: list[np.ndarray]) -> np.ndarray:
     """One row of registers per set of ascending 64-bit hashes."""
     rows = np.full((len(sets), BUCKETS), EMPTY, dtype=np.uint16)

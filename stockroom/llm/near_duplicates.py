@@ -37,18 +37,19 @@ SMALL = 64
 LENIENCE = 5
 
 
-def _sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _sketches(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     """Per row: set size, digest of the shingle set, registers and band keys; null without words."""
     id_type = docs.schema[id_col].dataType.simpleString()
+    series = hyperminhash.series_for(percent / 100)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", 2 << 20):
             sets = shingle_sets(texts_of(piece, "text"))
             sizes = np.array([len(s) for s in sets])
             rows = hyperminhash.registers(sets)
-            keys = [hyperminhash.band_keys(rows[sizes > 0], series) for series in range(2)]
+            keys = [hyperminhash.band_keys(rows[sizes > 0], i) for i in range(max(2, series))]
             keys = iter(np.hstack(keys))
-            bands = [next(keys)[:hyperminhash.BANDS * (1 + (n < SMALL))] if n else None for n in sizes]
+            bands = [next(keys)[:hyperminhash.BANDS * max(series, 1 + (n < SMALL))] if n else None for n in sizes]
             some = [bool(n) for n in sizes]
             yield pa.RecordBatch.from_arrays([
                 piece.column("id"), pa.array(sizes, pa.int64()),
@@ -226,7 +227,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A row without an id is kept unless its text repeats another. Other columns are ignored.
     """
     named = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    sketches = stored(_sketches(named, "id", "text"), "sketches")
+    sketches = stored(_sketches(named, "id", "text", percent), "sketches")
     classes = stored(sketches.filter("digest is not null and id is not null")
                      .groupBy("digest").agg(F.min("id").alias("id")), "classes")
     ids = classes.select("id").distinct()
