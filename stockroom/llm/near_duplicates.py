@@ -1,7 +1,8 @@
-"""Near-duplicate documents: HyperMinHash bands propose pairs, full shingle sets decide.
+"""Near-duplicate documents: HyperMinHash bands and rare shingles propose pairs, full shingle sets decide.
 
 Documents with equal shingle sets form a class, of which one stands for all. The classes'
-registers are banded; texts that share a band are candidates. Candidates that the
+registers are banded; texts that share a band are candidates. Short texts fill too few registers
+for that. Their rarest shingles serve as bands, so many that near copies always share one. Candidates that the
 registers rate far below the threshold are left out, the rest is compared on its full
 sets, and linked classes are joined into components.
 
@@ -31,25 +32,62 @@ PAIRED = 32
 # Texts and characters per block, about.
 BLOCK_TEXTS = 1000
 BLOCK_CHARS = 8 << 20
-# Sets below this size get twice the bands, as few of their registers differ.
-SMALL = 64
+# Sets below this size are banded by their rarest shingles, which are no more than the bands
+# of registers would be.
+SMALL = 200
+# Texts, about, in which the frequency of shingles is estimated. It orders them; any order finds
+# all pairs, but rare shingles first propose the fewest.
+SAMPLED = 10_000
 # Standard deviations by which registers may underrate a pair that is still compared.
 LENIENCE = 5
 
 
+def _frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending shingles that several of the sampled texts hold, and in how many. The last is a stop."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text", 2 << 20):
+            found = np.concatenate(shingle_sets(texts_of(piece, "text")))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
+
+    share = min(1.0, SAMPLED / max(texts.count(), 1))
+    drawn = F.pmod(F.xxhash64("id", F.lit("frequency")), F.lit(1 << 20)) < int(share * (1 << 20))
+    counts = (texts.filter(drawn).select("text").mapInArrow(split, "shingle long")
+              .groupBy("shingle").count().filter("count > 1").toArrow())
+    shingles = np.append(counts["shingle"].to_numpy().view(np.uint64), np.uint64((1 << 64) - 1))
+    order = np.argsort(shingles, kind="stable")
+    return shingles[order], np.append(counts["count"].to_numpy(), 0)[order]
+
+
+def rarest(shingles: np.ndarray, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """So many of a set's rarest shingles that two sets which agree by ``percent`` have one in common."""
+    known, counts = frequent
+    place = np.searchsorted(known, shingles)
+    count = np.where(known[place] == shingles, counts[place], 0)
+    needed = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    return shingles[np.lexsort((shingles, count))[:needed]].view(np.int64)
+
+
 def _sketches(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     """Per row: set size, digest of the shingle set, registers and band keys; null without words."""
     id_type = docs.schema[id_col].dataType.simpleString()
     series = hyperminhash.series_for(percent / 100)
+    frequent = docs.sparkSession.sparkContext.broadcast(
+        _frequent_shingles(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))))
+
+    def keys_of(shingles: np.ndarray, banded: Iterator[np.ndarray]) -> np.ndarray | None:
+        keys = [next(banded)] if len(shingles) >= SMALL else []
+        # A small set's near copy can be a little larger than small.
+        if 0 < percent * len(shingles) <= 100 * SMALL:
+            keys.append(rarest(shingles, percent, frequent.value))
+        return np.concatenate(keys) if keys else None
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", 2 << 20):
             sets = shingle_sets(texts_of(piece, "text"))
             sizes = np.array([len(s) for s in sets])
             rows = hyperminhash.registers(sets)
-            keys = [hyperminhash.band_keys(rows[sizes > 0], i) for i in range(max(2, series))]
-            keys = iter(np.hstack(keys))
-            bands = [next(keys)[:hyperminhash.BANDS * max(series, 1 + (n < SMALL))] if n else None for n in sizes]
+            banded = iter(np.hstack([hyperminhash.band_keys(rows[sizes >= SMALL], i) for i in range(series)]))
+            bands = [keys_of(s, banded) for s in sets]
             some = [bool(n) for n in sizes]
             yield pa.RecordBatch.from_arrays([
                 piece.column("id"), pa.array(sizes, pa.int64()),
