@@ -35,6 +35,8 @@ IMPLIED = {
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     **{part: ({"tr", "td", "th", "thead", "tbody", "tfoot"}, {"table"}) for part in ("thead", "tbody", "tfoot")},
 }
+# What a head may hold; any other element ends it.
+HEADED = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
 LINE, GAP = "\n", "\n\n"
 # Stands for a blank of preformatted text until the page is laid out.
 KEPT_BLANK = "\0"
@@ -131,12 +133,18 @@ def visible_text(page: str) -> str:
             else:
                 stack[-1].parts.append(BLANKS.sub(" ", text))
 
+    def add_content(text: str) -> None:
+        # Text cannot stand in a head, so it ends one whose end tag was left out.
+        if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            _close(stack)
+        add(text)
+
     while place < size:
         tag = TAG.search(page, place)
         if tag is None:
-            add(page[place:])
+            add_content(page[place:])
             break
-        add(page[place:tag.start()])
+        add_content(page[place:tag.start()])
         place = tag.end()
         if not tag[2]:
             continue
@@ -147,6 +155,8 @@ def visible_text(page: str) -> str:
                     _close(stack)
                 _close(stack)
             continue
+        if stack[-1].tag == "head" and name not in HEADED:
+            _close(stack)
         if name in IMPLIED:
             closes, within = IMPLIED[name]
             for depth in range(len(stack) - 1, 0, -1):

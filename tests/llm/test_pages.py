@@ -15,6 +15,13 @@ def test_layout():
         "One\n\nTwo bold & more\n\n- a\n- b\n  1. c\n  2. d\n\nName       Qty\napple pie  3\n\na  b\n c\n\nx\ny z")
 
 
+def test_head_without_end_tag():
+    for page in ("<html><head><title>T</title><h1>Hi</h1><p>text", "<head><meta charset=x> <link rel=y>\n<h1>Hi</h1>text",
+                 "<head><style>p {}</style><h1>Hi</h1></head>text"):
+        assert page_text.visible_text(page) == "Hi\n\ntext"
+    assert page_text.visible_text("<head><title>T</title> Hi <b>there</b>") == "Hi there"
+
+
 def test_broken_markup_and_odd_rows(spark):
     for page in ("<", "a < b > c", "</p>x", "<p", "<script>x", "<!-- x", "<td>a</table>b", "<div " + "'" * 999, "<b>" * 3000):
         assert isinstance(page_text.visible_text(page), str)
