@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from stockroom.llm.batches import pieces, texts_of
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.S)
-HIDING = re.compile(r"""(?:^|[\s"'])hidden(?=[\s/=]|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -86,6 +87,15 @@ def _table(rows: list[list[str]]) -> str:
                      for row in rows)
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element is hidden by the attribute of that name or by its style."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and HIDING.search(html.unescape(value.strip("\"'"))):
+            return True
+    return False
+
+
 def _close(stack: list[_Element]) -> None:
     """Lay out the innermost element and hand it to the one around it."""
     done = stack.pop()
@@ -100,6 +110,9 @@ def _close(stack: list[_Element]) -> None:
                 if not table.rows:
                     table.rows.append([])
                 table.rows[-1].append(_flow(done.parts))
+            elif any(part.strip(" \n" + KEPT_BLANK) for part in done.parts):
+                # Browsers move what stands in a row outside its cells in front of the table.
+                stack[stack.index(table) - 1].parts += done.parts
             return
     if tag == "table":
         text = _table([row for row in done.rows if row])
@@ -177,7 +190,7 @@ def visible_text(page: str) -> str:
             stack[-1].parts.append(GAP)
         if name in VOID:
             continue
-        seen = stack[-1].seen and name not in UNSEEN and not (tag[3] and HIDING.search(tag[3]))
+        seen = stack[-1].seen and name not in UNSEEN and not (tag[3] and _hides(tag[3]))
         stack.append(_Element(name, seen))
         if name == "tr" and seen:
             table = next((e for e in reversed(stack) if e.tag == "table"), None)

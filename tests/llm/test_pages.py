@@ -22,6 +22,19 @@ def test_head_without_end_tag():
     assert page_text.visible_text("<head><title>T</title> Hi <b>there</b>") == "Hi there"
 
 
+def test_only_hiding_attributes_hide():
+    for shown in ('title="The hidden cost of cars"', "data-x='a hidden b'", 'title="display: none"', "class=hidden",
+                  'style="backface-visibility: hidden"'):
+        assert page_text.visible_text(f"<section {shown}>text</section>") == "text"
+    for hiding in ("hidden", "id=a HIDDEN=''", "style='color: red; display:none'", "style=visibility:hidden"):
+        assert page_text.visible_text(f"<section {hiding}>text</section>") == ""
+
+
+def test_text_of_a_row_outside_its_cells():
+    page = "<p>Before</p><table><tr>stray <b>text</b><td>a<td>b</tr> <tr> <td>c</table>"
+    assert page_text.visible_text(page) == "Before\n\nstray text\n\na  b\nc"
+
+
 def test_broken_markup_and_odd_rows(spark):
     for page in ("<", "a < b > c", "</p>x", "<p", "<script>x", "<!-- x", "<td>a</table>b", "<div " + "'" * 999, "<b>" * 3000):
         assert isinstance(page_text.visible_text(page), str)
