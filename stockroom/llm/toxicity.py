@@ -13,6 +13,7 @@ for the toxic one, so that an insult in a long text counts as it does in a short
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import re
 from collections.abc import Iterator
@@ -32,30 +33,38 @@ DISCOUNT = 3.5
 STEMS = (6, 5, 4)
 # A word needs this many documents, and a stem this many words, to count on its own.
 LEAST_SEEN = 4
-# Words and stems in the model at most; the rarest are left to their stems. This bounds
-# what is broadcast, while the counting behind it covers every labelled document.
-MODEL_ENTRIES = 300_000
 CALIBRATION_DOCS = 20_000
 REMEMBERED_WORDS = 300_000
 
 
+def hashed(forms: list[str]) -> np.ndarray:
+    """A 64-bit hash of each word or stem."""
+    return np.frombuffer(b"".join(hashlib.blake2b(f.encode(), digest_size=8).digest() for f in forms), np.uint64)
+
+
 @dataclass
 class WordRatios:
-    """Log-likelihood ratios (toxic to ordinary) of words and stems, and their calibration."""
+    """Log-likelihood ratios (toxic to ordinary) of words and stems, and their calibration.
+
+    ``forms`` holds the hashes of words and stems, ascending: 16 bytes for each with its ratio,
+    so that a large vocabulary can be sent to every task whole.
+    """
 
-    ratios: dict[str, float]
+    forms: np.ndarray
+    ratios: np.ndarray
     weights: tuple[float, float] = (1.0, 1.0)
     offset: float = -4.0
     _memory: dict[str, float] = field(default_factory=dict, repr=False)
 
-    def of(self, word: str) -> float:
-        """Ratio of a word, else of its longest known stem, else 0. Stems end in a hyphen."""
-        ratio = self.ratios.get(word)
-        for letters in STEMS:
-            if ratio is not None:
-                return ratio
-            ratio = self.ratios.get(word[:letters] + "-") if len(word) >= letters else None
-        return ratio or 0.0
+    def of(self, words: list[str]) -> list[float]:
+        """Ratio of each word, else of its longest known stem, else 0. Stems end in a hyphen."""
+        found = np.full(len(words), np.nan)
+        for letters in (0, *STEMS) if len(self.forms) else ():
+            rest = [i for i in np.flatnonzero(np.isnan(found)).tolist() if len(words[i]) >= letters]
+            keys = hashed([words[i][:letters] + "-" if letters else words[i] for i in rest])
+            place = np.minimum(np.searchsorted(self.forms, keys), len(self.forms) - 1)
+            found[rest] = np.where(self.forms[place] == keys, self.ratios[place], np.nan)
+        return np.nan_to_num(found).tolist()
 
     def figures(self, texts: list[str]) -> np.ndarray:
         """Mean and highest log-ratio of each text's words; 0 for a text without words."""
@@ -63,8 +72,8 @@ class WordRatios:
         memory = self._memory
         if len(memory) > REMEMBERED_WORDS:
             memory.clear()
-        for word in set(itertools.chain.from_iterable(split)).difference(memory):
-            memory[word] = self.of(word)
+        new = list(set(itertools.chain.from_iterable(split)).difference(memory))
+        memory.update(zip(new, self.of(new), strict=True))
         found = np.zeros((len(texts), 2))
         for i, words in enumerate(split):
             if words:
@@ -101,12 +110,11 @@ def count_documents(labelled: DataFrame, label_col: str, text_col: str) -> DataF
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-def fit_word_ratios(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text",
-                    model_entries: int = MODEL_ENTRIES) -> WordRatios:
+def fit_word_ratios(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text") -> WordRatios:
     """Count words and stems over all labelled rows and compare the two models.
 
-    The counting is a grouped aggregation that grows with the input; at most
-    ``model_entries`` ratios come to the driver. Rows with a null label are left out.
+    The counting is a grouped aggregation. Every form seen often enough comes to the driver,
+    so the model grows with the vocabulary. Rows with a null label are left out.
     Without rows of both classes every ratio is 0.
     """
     seen = [F.col(c) > 0 for c in ("toxic", "ordinary")]
@@ -121,17 +129,17 @@ def fit_word_ratios(labelled: DataFrame, label_col: str = "toxic", text_col: str
               .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
               .persist(StorageLevel.DISK_ONLY))
     both = F.col("toxic") + F.col("ordinary")
-    size = F.floor(4 * F.log2(both)).cast("int")
+
+    def hash_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = hashed(batch.column("form").to_pylist()).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("ratio")], names=["form", "ratio"])
+
     try:
         levels = counts.groupBy("letters").agg(
             F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
             *[F.sum(F.least(c, F.lit(DISCOUNT))).alias(f"{c}_freed") for c in ("toxic", "ordinary")]).collect()
         levels = [level for level in levels if level.toxic and level.ordinary]
-        sizes = dict(counts.filter(both >= LEAST_SEEN).groupBy(size).count().collect())
-        least, kept = max(sizes, default=0) + 1, 0
-        while least - 1 >= min(sizes, default=least) and kept + sizes.get(least - 1, 0) <= model_entries:
-            least -= 1
-            kept += sizes.get(least, 0)
         ratio = F.lit(None).cast("double")
         for level in levels:
             shared = both / (level.toxic + level.ordinary)
@@ -140,11 +148,13 @@ def fit_word_ratios(labelled: DataFrame, label_col: str = "toxic", text_col: str
             ordinary = (F.greatest(F.col("ordinary") - DISCOUNT, F.lit(0.0))
                         + level.ordinary_freed * shared) / level.ordinary
             ratio = F.when(F.col("letters") == level.letters, F.log(toxic / ordinary)).otherwise(ratio)
-        found = (counts.filter((both >= LEAST_SEEN) & (size >= least))
-                 .select("form", ratio.alias("ratio")).filter("ratio is not null").toArrow())
+        found = (counts.filter(both >= LEAST_SEEN).select("form", ratio.alias("ratio"))
+                 .filter("ratio is not null").mapInArrow(hash_forms, "form long, ratio double").toArrow())
     finally:
         counts.unpersist()
-    return WordRatios(dict(zip(found["form"].to_pylist(), found["ratio"].to_pylist(), strict=True)))
+    forms = found["form"].to_numpy().view(np.uint64)
+    order = np.argsort(forms)
+    return WordRatios(forms[order], found["ratio"].to_numpy()[order])
 
 
 def _figures(docs: DataFrame, id_col: str, text_col: str, model, extra: list) -> DataFrame:
@@ -178,7 +188,7 @@ def calibrate(figures: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, ...
 
 
 def fit_toxicity(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text",
-                 id_col: str = "doc_id", model_entries: int = MODEL_ENTRIES,
+                 id_col: str = "doc_id",
                  calibration_docs: int = CALIBRATION_DOCS) -> WordRatios:
     """Fit the word models and calibrate scores on labelled documents they have not seen.
 
@@ -186,7 +196,7 @@ def fit_toxicity(labelled: DataFrame, label_col: str = "toxic", text_col: str =
     documents at most set the curve that turns figures into a probability.
     """
     share = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(10))
-    model = fit_word_ratios(labelled.filter(share > 0), label_col, text_col, model_entries)
+    model = fit_word_ratios(labelled.filter(share > 0), label_col, text_col)
     rest = labelled.filter((share == 0) & F.col(label_col).isNotNull())
     size = rest.count()
     place = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("calibration")), F.lit(1 << 20))

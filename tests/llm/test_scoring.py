@@ -45,6 +45,16 @@ def test_toxicity_on_unseen_documents(spark, prose, documents):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_rare_insult_counts_in_a_large_vocabulary(spark):
+    """Made-up texts: an insult as rare as 320,000 ordinary words."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    ordinary = " ".join(str(n).translate(letters) for n in range(100_000, 420_000))
+    rows = [(i, ordinary, 0) for i in range(4)] + [(i, "zukato", 1) for i in range(4, 8)]
+    model = toxicity.fit_word_ratios(labelled(spark, rows, "toxic"))
+    insult, word, unknown = model.of(["zukato", "bcdefg", "yyyyyy"])
+    assert insult > 1 > 0 > word and unknown == 0
+
+
 def test_toxicity_without_labels_is_neutral(spark, documents):
     model = toxicity.fit_toxicity(labelled(spark, [(1, "a b", 0)], "toxic"))
     assert [r.predicted for r in toxicity.score_toxicity(documents([(1, "a b")]), model).collect()] == [0]
