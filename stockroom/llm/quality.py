@@ -24,8 +24,6 @@ from stockroom.llm.toxicity import calibrate, logistic
 
 # Documents of each label that the field is fitted on, at most about.
 DOCS_PER_LABEL = 1500
-# Of a very long document the fit uses this many lines; scoring uses all.
-FITTED_LINES = 200
 STEPS = 150
 
 SYMBOLS = re.compile(r"[^\w\s.,;:'’?-]")
@@ -151,8 +149,8 @@ def fit_quality(labelled: DataFrame, label_col: str = "quality", text_col: str =
             found = [line_features(text) for text in texts_of(piece, "text")]
             yield pa.RecordBatch.from_arrays(
                 [piece.column("good"), piece.column("place"),
-                 pa.array([rows[:FITTED_LINES].tobytes() for rows, _ in found], pa.binary()),
-                 pa.array([sizes[:FITTED_LINES].tobytes() for _, sizes in found], pa.binary())],
+                 pa.array([rows.tobytes() for rows, _ in found], pa.binary()),
+                 pa.array([sizes.tobytes() for _, sizes in found], pa.binary())],
                 names=["good", "place", "rows", "sizes"])
 
     sample = bounded_sample(labelled, label_col, id_col, docs_per_label)

@@ -80,6 +80,16 @@ def test_quality_on_unseen_documents(spark, prose, documents):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_quality_learns_from_late_lines(spark, documents):
+    """Made-up long documents that differ only after 200 lines."""
+    good, bad = ["The cat sat on the old mat."] * 260, ["The cat sat on the old mat."] * 205 + ["$$ ## 99 %%"] * 55
+    rows = [(i, "\n".join(bad if i % 2 else good), 1 - i % 2) for i in range(40)]
+    field = quality.fit_quality(labelled(spark, rows, "quality"))
+    docs = documents([(1, "\n".join(good)), (2, "\n".join(bad))])
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, field).collect()}
+    assert scores[1] > scores[2] + 0.2
+
+
 def test_line_marginals_equal_enumeration():
     rng = np.random.default_rng(4)
     lengths = np.array([3, 0, 5, 1])
