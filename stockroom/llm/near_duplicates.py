@@ -25,6 +25,7 @@ from stockroom.llm import hyperminhash
 from stockroom.llm.batches import pieces, stored, texts_of
 from stockroom.llm.components import components
 from stockroom.llm.shingles import shingle_sets
+from stockroom.operators.lookup import broadcast_if_small
 
 # Texts that share a band become candidate pairs up to this many; more crowded bands are
 # compared with a centre first and then in blocks.
@@ -167,6 +168,8 @@ def _crowded_links(crowded: DataFrame, found: DataFrame, texts: DataFrame, perce
     members = members.join(mixed.filter("low <> high").select("band"), "band")
     sizes = texts.groupBy("id").agg(F.sum(F.length("text")).alias("chars"))
     members = stored(members.join(sizes, "id"), "members")
+    # Only texts of such bands are shuffled.
+    texts = texts.join(broadcast_if_small(members.select("id").distinct()), "id", "left_semi")
     whole = members.groupBy("band", "component").agg(F.count("id").alias("n"), F.sum("chars").alias("chars"))
     whole = whole.groupBy("band").agg(F.max(F.struct("n", "component", "chars")).alias("main"),
                                       F.sum("n").alias("n"), F.sum("chars").alias("chars"))
