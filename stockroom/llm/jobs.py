@@ -1,7 +1,7 @@
-"""Jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` of a folder.
+"""Jobs over the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` of a folder.
 
 Each takes a Spark session and the folder that holds ``<table>.parquet`` and returns one
-row per document, page or piece.
+row per document, page, piece or vector.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockroom.llm import (
-    decontamination, fingerprints, language, near_duplicates, packing, page_text,
-    personal_data, quality, toxicity, web_archive,
+    centroids, decontamination, fingerprints, language, near_duplicates, packing, page_text,
+    personal_data, quality, rule_votes, token_alignment, toxicity, web_archive,
 )
 from stockroom.llm.batches import fold
 from stockroom.operators.lookup import broadcast_if_small
@@ -140,3 +140,31 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every page, laid out in blocks, lists and aligned tables."""
     return page_text.extract_text(_table(spark, root, "pages")).select("page_id", "text")
 
+
+def documents_by_rules(spark: SparkSession, root: str) -> DataFrame:
+    """What simple rules count in every document, and whether their votes keep it."""
+    return rule_votes.judge_documents(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept", "probability")
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest of 16 centroids of every embedding."""
+    clustered = centroids.cluster_vectors(_table(spark, root, "embeddings"))
+    return clustered.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document.
+
+    Both vocabularies lie in the folder ``tokenizers``, by default that of TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        byte_tokenizer = file.read()
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        piece_model = file.read()
+    return token_alignment.align_documents(_table(spark, root, "documents"), byte_tokenizer, piece_model) \
+        .withColumnRenamed("groups", "groups_sha256")
