@@ -152,7 +152,7 @@ def _ledger_row(day: Column, product: Column, center: Column, units_open, units_
 
 def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: DataFrame,
                 partitions: int, anchor: DataFrame | None = None,
-                anchor_day: dt.date | None = None) -> DataFrame:
+                anchor_day: dt.date | None = None, received: DataFrame | None = None) -> DataFrame:
     """Sparse rows of every ledger in one pass over each input.
 
     One flow table holds receipts (at the unit's centre), a ``seen`` marker
@@ -178,6 +178,9 @@ def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: Da
     a_restock, a_started) those ledgers restart from the anchor: their flows
     up to the anchor day are replaced by one opening row on it, and only days
     after it are produced (``floor_day``).
+
+    ``received`` gives the units whose receipts count, where these are fewer than
+    ``inventory_items``, which also tells what sold units cost.
     """
     key = ["product_id", "distribution_center_id"]
     units = inventory_items.select(
@@ -201,7 +204,7 @@ def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: Da
         cost, value))
     item_flows = items.select(F.inline(F.filter(F.array(seen, sold, returned),
                                                 lambda f: f.isNotNull())))
-    receipts = inventory_items.select(F.inline(F.array(_flow(
+    receipts = (inventory_items if received is None else received).select(F.inline(F.array(_flow(
         "received", F.to_date("inventory_item_created_at"), F.col("product_id"),
         F.col("distribution_center_id"), F.col("inventory_item_cost"),
         F.col("product_retail_price")))))
@@ -225,9 +228,16 @@ def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: Da
     first_receipt = F.min(F.when(F.col("units_received") > 0, F.col("dt"))).over(by_product)
     first_item = F.min(F.when(F.col("items_seen") > 0, F.col("dt"))).over(by_product)
     homes = broadcast_if_small(centers)
-    located = (daily.join(homes, "product_id")
-               .withColumn("first_seen", least_strict(first_receipt, first_item))
-               .filter(F.col("first_seen").isNotNull()))
+    located = daily.join(homes, "product_id").withColumn(
+        "first_seen", least_strict(first_receipt, first_item))
+    if anchor is not None:
+        stored_pairs = broadcast_if_small(anchor.select(
+            "product_id", F.col("distribution_center_id").alias("home"),
+            F.lit(True).alias("_stored")))
+        # A stored ledger began on the anchor day or before; its older flows may be left out.
+        located = located.join(stored_pairs, ["product_id", "home"], "left").withColumn(
+            "first_seen", F.when(F.col("_stored"), F.lit(anchor_day)).otherwise(F.col("first_seen")))
+    located = located.filter(F.col("first_seen").isNotNull())
     first_of_product = F.row_number().over(by_product.orderBy("dt", "distribution_center_id"))
     zero_count = F.lit(0).cast("bigint")
     marker = F.struct(
@@ -243,10 +253,6 @@ def ledger_rows(inventory_items: DataFrame, order_items: DataFrame, products: Da
         .cast("int").alias("_flows"))
     keep_actual = F.col("distribution_center_id").eqNullSafe(F.col("home"))
     if anchor is not None:
-        stored_pairs = broadcast_if_small(anchor.select(
-            "product_id", F.col("distribution_center_id").alias("home"),
-            F.lit(True).alias("_stored")))
-        located = located.join(stored_pairs, ["product_id", "home"], "left")
         keep_actual = keep_actual & (F.col("_stored").isNull() | (F.col("dt") > F.lit(anchor_day)))
     rows = (located
             .withColumn("_n", first_of_product)

@@ -14,10 +14,10 @@ class Marts:
     """Staged tables, dimensions and facts for one build (``as_of`` in settings)."""
 
     def __init__(self, spark: SparkSession, raw: RawTables,
-                 settings: BuildSettings = DEFAULT_SETTINGS):
+                 settings: BuildSettings = DEFAULT_SETTINGS, staged: Staged | None = None):
         self.spark = spark
         self.raw = raw
-        self.staged = Staged(raw)
+        self.staged = staged or Staged(raw)
         self.settings = settings
         self._cache: dict[str, DataFrame] = {}
 

@@ -129,9 +129,10 @@ STAGE_FUNCTIONS = {
 class Staged:
     """Staged views over a set of raw feeds, built lazily and shared by the models."""
 
-    def __init__(self, raw):
+    def __init__(self, raw, stored: dict[str, DataFrame] | None = None):
+        """``stored`` tables (by feed) are read instead of staging their feed again."""
         self.raw = raw
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(stored or {})
 
     def _get(self, table: str) -> DataFrame:
         if table not in self._cache:

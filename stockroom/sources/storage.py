@@ -161,7 +161,9 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, ke
     # Bounded by the number of months in the table: metadata, not data.
     months = [r[0] for r in touched_rows]
     if months:
-        _rewrite_months(spark, path, stored, updates, key, months, staging)
+        kept = stored.filter(_month_filter(months))
+        _rewrite_months(spark, path, stored, merge_upsert(kept, updates.select(*stored.columns), key),
+                        months, staging)
     if fresh is not None:
         # After the rewrite, which would otherwise replace the appended files.
         (fresh.select(*stored.columns).sortWithinPartitions(PARTITION_COLUMN)
@@ -169,11 +171,23 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, ke
     return months
 
 
-def _rewrite_months(spark: SparkSession, path: str, stored: DataFrame, updates: DataFrame,
-                    key: str, months: list, staging: str) -> None:
-    """Replace the given months of ``path`` by their stored rows merged with ``updates``."""
-    kept = stored.filter(_month_filter(months))
-    merged = merge_upsert(kept, updates.select(*stored.columns), key)
+def replace_groups(spark: SparkSession, path: str, rows: DataFrame, groups: DataFrame, key: str,
+                   months: list, work_root: str) -> None:
+    """Replace the stored rows of whole ``groups`` in the given months by ``rows``.
+
+    ``groups`` lists values of ``key`` (a column such as the product, not the row's own key).
+    Stored rows of a listed group that ``rows`` lacks are deleted; other groups keep theirs.
+    """
+    stored = spark.read.parquet(path)
+    kept = stored.filter(_month_filter(months)).join(groups.select(key), key, "left_anti")
+    fresh = rows.filter(_month_filter(months)).select(*stored.columns)
+    _rewrite_months(spark, path, stored, kept.select(*stored.columns).unionByName(fresh), months,
+                    f"{work_root.rstrip('/')}/replace-{uuid.uuid4().hex[:12]}")
+
+
+def _rewrite_months(spark: SparkSession, path: str, stored: DataFrame, merged: DataFrame,
+                    months: list, staging: str) -> None:
+    """Replace the given months of ``path`` by ``merged``, their new rows."""
     (merged.sortWithinPartitions(PARTITION_COLUMN)
      .write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged"))
     merged = spark.read.parquet(f"{staging}/merged")
