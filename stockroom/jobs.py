@@ -308,6 +308,29 @@ def check_raw_batch_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.raw_batch_uniqueness(RawTables(spark, root))
 
 
+# Customers' behaviour and demand ---------------------------------------------------
+
+def order_traffic_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with the web session that last brought its customer in."""
+    from stockroom.plans import attribution
+    m = _marts(spark, root)
+    return attribution.order_traffic_attribution(m.fct_orders, m.fct_sessions)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share orders, and how far beyond chance."""
+    from stockroom.plans import baskets
+    return baskets.products_bought_together(_staged(spark, root).order_items)
+
+
+def forecast_product_demand(spark: SparkSession, root: str,
+                            settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Units that each product will sell in the month after the as-of date, with a back-test."""
+    from stockroom.plans import demand
+    st = _staged(spark, root)
+    return demand.forecast_product_demand(st.products, st.order_items, settings)
+
+
 # Histories ---------------------------------------------------------------------
 
 def _history(spark: SparkSession, root: str, name: str) -> DataFrame:

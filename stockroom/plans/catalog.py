@@ -78,8 +78,12 @@ def product_measures(products: DataFrame, inventory_items: DataFrame,
 
 def dim_products(products: DataFrame, centers: DataFrame, inventory_items: DataFrame,
                  order_items: DataFrame) -> DataFrame:
-    measures = product_measures(products, inventory_items, order_items).drop(
-        "distribution_center_id")
+    return with_product_measures(products, centers, product_measures(
+        products, inventory_items, order_items).drop("distribution_center_id"))
+
+
+def with_product_measures(products: DataFrame, centers: DataFrame, measures: DataFrame) -> DataFrame:
+    """The product dimension from its catalogue columns and ``measures`` per ``product_id``."""
     # Centres are a small feed (one row per site); the size is checked before broadcasting.
     names = broadcast_if_small(centers.select("distribution_center_id", "distribution_center_name"))
     joined = products.join(names, "distribution_center_id", "left").join(

@@ -18,6 +18,8 @@ DIM_CUSTOMERS_COLUMNS = [
     "is_active_customer",
 ]
 
+MEASURE_COLUMNS = DIM_CUSTOMERS_COLUMNS[16:-1]
+
 
 def customer_order_stats(orders: DataFrame) -> DataFrame:
     """Per user: orders and latest created time per final status, first and last order.
@@ -53,10 +55,21 @@ def customer_value(order_items: DataFrame, settings: BuildSettings = DEFAULT_SET
 
 def dim_customers(users: DataFrame, orders: DataFrame, order_items: DataFrame,
                   settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
-    stats = customer_order_stats(orders)
-    value = customer_value(order_items, settings)
+    return with_customer_measures(users, customer_measures(users, orders, order_items, settings), settings)
+
+
+def customer_measures(users: DataFrame, orders: DataFrame, order_items: DataFrame,
+                      settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Order counts, order times and recent value of the given users (NULL when none)."""
+    return (users.select("user_id").join(customer_order_stats(orders), "user_id", "left")
+            .join(customer_value(order_items, settings), "user_id", "left"))
+
+
+def with_customer_measures(users: DataFrame, measures: DataFrame,
+                           settings: BuildSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The customer dimension from profiles and ``measures`` per ``user_id``."""
     active_since = F.lit(settings.active_since).cast("timestamp_ntz")
-    joined = users.join(stats, "user_id", "left").join(value, "user_id", "left")
+    joined = users.join(measures, "user_id", "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "user_id", surrogate_key("user_id").alias("user_sk"),
