@@ -21,21 +21,25 @@ UNDETERMINED = "und"
 _MIX = np.uint32(0x9E3779B1)
 
 
+# Between two texts lie so many blanks that no n-gram reaches from one into the other.
+_APART = " " * max(ORDERS)
+
+
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased code points of all texts, each text after a blank, and where each starts."""
-    lowered = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.fill_null("")), "")
+    """Lower-cased code points of all texts, blanks around each, and where each text's n-grams start."""
+    lowered = pc.binary_join_element_wise(_APART, pc.utf8_lower(texts.fill_null("")), "")
     lengths = pc.utf8_length(lowered).to_numpy(zero_copy_only=False)
-    codes = np.frombuffer("".join(lowered.to_pylist()).encode("utf-32-le"), dtype=np.uint32)
+    codes = np.frombuffer(("".join(lowered.to_pylist()) + _APART[1:]).encode("utf-32-le"), dtype=np.uint32)
     return codes, np.concatenate([[0], np.cumsum(lengths[:-1], dtype=np.int64)])
 
 
 def _buckets(codes: np.ndarray, order: int) -> np.ndarray:
-    """Hash bucket of the n-gram that ends at each character; the first ones wrap harmlessly."""
+    """Hash bucket of the n-gram that ends at each character from the last blank before the first text."""
     mixed = codes * _MIX
     for back in range(1, order):
         mixed = (mixed ^ np.roll(codes, back)) * _MIX
     mixed ^= mixed >> np.uint32(15)
-    return (mixed * _MIX) >> np.uint32(16)
+    return ((mixed * _MIX) >> np.uint32(16))[len(_APART) - 1:]
 
 
 def count_ngrams(labelled: DataFrame, label_col: str, text_col: str) -> DataFrame:
