@@ -9,11 +9,15 @@ that still has room for it.
 from __future__ import annotations
 
 import itertools
+import json
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -22,44 +26,62 @@ from stockroom.llm.batches import pieces, texts_of
 # Tokens packed together in one task. A block of this size fills 256 sequences of
 # 4096, enough choice for balance, and takes a few megabytes.
 BLOCK_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 CACHED_WORD_CHARS = 64
 
 
 class TextEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    The vocabulary never joins characters across blanks, so the ids of a text are
-    those of its blank-separated words in order. Ids come as little-endian uint32 bytes.
+    No token reaches across a blank, so the ids of a text are those of its words in order. Latin
+    words are lower-cased and cut further, by the vocabulary's own pattern; others are left to the
+    tokenizer whole, as Unicode has more than one way to lower them. Ids come as little-endian
+    uint32 bytes.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = json.loads(tokenizer_json)
+        self._words = regex.compile(vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        # Characters up to Latin Extended-A but the dotted capital I, whose lower case is two
+        # characters, and none of the strings that stand for a token of their own.
+        added = "|".join(re.escape(token["content"]) for token in vocabulary["added_tokens"]) or "(?!)"
+        self._latin = re.compile(f"(?is:(?!.*(?:{added})))[\\x00-\\u012f\\u0131-\\u017f]*").fullmatch
         self._known: dict[str, bytes] = {}
 
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        for word, item in zip(words, encoded, strict=True):
-            yield word, np.asarray(item.ids, dtype="<u4").tobytes()
+    def _split(self, text: str) -> list[str]:
+        if self._latin(text):
+            return self._words(text.lower())
+        return [part for word in text.replace("\n", " ").split(" ")
+                for part in (self._words(word.lower()) if self._latin(word) else (word,))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = list(set(itertools.chain.from_iterable(split)).difference(self._known))
+        split = [self._split(text) for text in texts]
+        needed = set(itertools.chain.from_iterable(split))
         known = self._known
-        if len(known) + len(missing) > CACHED_WORDS:
-            needed = set(itertools.chain.from_iterable(split))
-            known = {w: known[w] for w in needed if w in known}
-        known.update(self._encode_words(missing))
+        missing = list(needed.difference(known))
+        # The oldest words make room for new ones.
+        for word in list(itertools.islice(known, max(0, len(known) + len(missing) - CACHED_WORDS))):
+            if word not in needed:
+                del known[word]
+        encoded = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+        known.update((word, np.asarray(item.ids, dtype="<u4").tobytes())
+                     for word, item in zip(missing, encoded, strict=True))
         ids = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in missing:
             if len(word) > CACHED_WORD_CHARS:
                 del known[word]
-        self._known = known
         return ids
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder, with the words it knows, for all tasks of a Python worker."""
+    return TextEncoder(tokenizer_json)
+
+
 def pack_block(lengths: list[int], seq_len: int, linear: float,
                quadratic: float) -> list[tuple[int, int, int, int, int]]:
     """Place documents of the given token counts into sequences without padding.
@@ -98,8 +120,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
                    block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Tokenise every document, end it with ``end_id`` and pack all into sequences.
 
-    ``tokenizer_json`` is the content of a tokenizers vocabulary file whose words
-    end at blanks. Returns one row per piece: the id, ``start`` and ``length`` in
+    ``tokenizer_json`` is the content of a tokenizers vocabulary file that lower-cases
+    texts and cuts them into words by a pattern. Returns one row per piece: the id, ``start`` and ``length`` in
     the document's tokens, the piece's ``ids`` (little-endian uint32), the
     document's ``doc_tokens``, and where the piece lies (``sequence_id``, ``offset``).
 
@@ -113,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary.value)
+        encoder = _encoder(vocabulary.value)
         sequences = TaskContext.get().partitionId() << 36
         ids: list = []
         tokens: list[bytes] = []
