@@ -31,7 +31,7 @@ from stockroom.llm.batches import pieces, stored, texts_of
 # A blank between two words: both tokenizers begin a token with it.
 BETWEEN_WORDS = re.compile(r" (?=\S)(?<=\S )")
 WORDS_AT_ONCE = 1000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
 CACHED_WORD_CHARS = 64
 # Links held by more than one in this many documents are sent to every task. A document holds
 # few thousand links, so there are at most this many times that, however large the corpus.
@@ -77,7 +77,7 @@ class WordAligner:
         own = [self._a_bytes[i] for i in encoded.ids]
         if b"".join(own) != data:
             return None
-        spans = np.array(encoded.offsets)
+        spans = np.fromiter(itertools.chain.from_iterable(encoded.offsets), np.int64).reshape(-1, 2)
         if len(text) < len(data):
             begins = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
             spans = np.append(np.flatnonzero(begins), len(data))[spans]
@@ -86,8 +86,9 @@ class WordAligner:
     def _piece_tokens(self, text: str, data: bytes) -> tuple[np.ndarray, np.ndarray] | None:
         """As ``_byte_level_tokens``; the model itself puts the leading blank before the text."""
         found = self._pieces.encode(text[1:], return_type="proto").pieces
-        ids, begins, ends = np.array([(p.id, p.begin, p.end) for p in found]).T
-        own = [self._b_bytes[i] for i in ids]
+        ids, begins, ends = (np.array(part) for part in (
+            [p.id for p in found], [p.begin for p in found], [p.end for p in found]))
+        own = [self._b_bytes[i] for i in ids.tolist()]
         if b"".join(own) != data:
             return None
         # All but the last piece of a character span nothing, as does a leading blank on its own.
