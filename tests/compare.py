@@ -10,14 +10,12 @@ from decimal import Decimal
 
 import duckdb
 
-from stockroom.sources.schemas import RAW_TABLES
 
-
-def duckdb_rows(sql: str, root: str, tables=RAW_TABLES) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        path = os.path.join(root, f"{t}.parquet")
+    for name in os.listdir(root):
+        t, path = name.removesuffix(".parquet"), os.path.join(root, name)
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
