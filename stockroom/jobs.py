@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.plans import calendar, catalog, customers, inventory, orders, sessions, staging
 from stockroom.plans.settings import DEFAULT_SETTINGS, BuildSettings
-from stockroom.sources.tables import RawTables
+from stockroom.sources.tables import RawTables, read_raw
 
 
 def _staged(spark: SparkSession, root: str) -> staging.Staged:
@@ -394,6 +394,20 @@ def point_in_time_product_attributes(spark: SparkSession, root: str) -> DataFram
         _staged(spark, root).order_items, _history(spark, root, "product_history"))
 
 
+def stage_from_history(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and items as they were when they reached their status, corrections included in the replay."""
+    from stockroom.plans import histories, staged_history
+    from stockroom.session import new_work_dir
+    store = new_work_dir(spark, "histories")
+    built = []
+    for name, corrections in (("order_status_history", "shop_order_corrections"),
+                              ("order_item_status_history", "order_item_corrections")):
+        feed, _ = histories.HISTORIES[name]
+        raw = read_raw(spark, root, feed).unionByName(read_raw(spark, root, corrections, feed))
+        built.append(histories.refresh_history(spark, raw, name, store))
+    return staged_history.stage_from_history(*built)
+
+
 # Warehouse ---------------------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, root: str,

@@ -8,6 +8,8 @@ WKT points as structs. Text passes through unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from stockroom.functions import parse_utc_timestamp, to_money, wkt_to_point
@@ -56,7 +58,11 @@ def stage_users(raw: DataFrame) -> DataFrame:
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:
-    cur = latest_by_status(raw, "order_id")
+    return orders_projection(latest_by_status(raw, "order_id"))
+
+
+def orders_projection(cur: DataFrame, kept: Sequence[str] = AUDIT) -> DataFrame:
+    """Rename and type order rows, one row in, one row out; ``kept`` columns pass unchanged."""
     return cur.select(
         "order_id", "user_id",
         F.col("status").alias("order_status"),
@@ -66,11 +72,15 @@ def stage_orders(raw: DataFrame) -> DataFrame:
         parse_utc_timestamp("delivered_at").alias("order_delivered_at"),
         parse_utc_timestamp("returned_at").alias("order_returned_at"),
         F.col("num_of_item").alias("order_num_of_item"),
-        *AUDIT)
+        *kept)
 
 
 def stage_order_items(raw: DataFrame) -> DataFrame:
-    cur = latest_by_status(raw, "id")
+    return order_items_projection(latest_by_status(raw, "id"))
+
+
+def order_items_projection(cur: DataFrame, kept: Sequence[str] = AUDIT) -> DataFrame:
+    """Rename and type order-item rows, as ``orders_projection`` does orders."""
     return cur.select(
         F.col("id").alias("order_item_id"),
         "order_id", "user_id", "product_id", "inventory_item_id",
@@ -80,7 +90,7 @@ def stage_order_items(raw: DataFrame) -> DataFrame:
         parse_utc_timestamp("delivered_at").alias("order_item_delivered_at"),
         parse_utc_timestamp("returned_at").alias("order_item_returned_at"),
         to_money("sale_price").alias("order_item_sale_price"),
-        *AUDIT)
+        *kept)
 
 
 def stage_inventory_items(raw: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stockroom.sources.schemas import raw_schema
 
 
-def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, table: str, feed: str | None = None) -> DataFrame:
     """Read a raw table stored as Parquet at ``<root>/<table>.parquet``.
 
     Columns are selected by name in schema order, so the result always has the
-    raw table's fixed layout.
+    raw table's fixed layout. A table that corrects another ``feed`` has that feed's layout.
     """
-    schema = raw_schema(table)
+    schema = raw_schema(feed or table)
     df = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
