@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,21 @@ def test_a_malformed_feed_does_not_stop_the_next(spark, scratch):
     assert centre_names(spark, raw) == ["A"]
 
 
+def test_feeds_load_side_by_side(spark, scratch, monkeypatch):
+    land(f"{scratch}/landed/{CENTER}", "a.csv.gz", ["1,A,1.0,2.0,P"])
+    land(f"{scratch}/landed/products", "p.csv.gz", ["5,1.5,Tops,Tee,B,2.5,Men,S,1"])
+    both, read = threading.Barrier(2, timeout=60), landing.read_landed
+
+    def read_together(*args):
+        both.wait()
+        return read(*args)
+
+    monkeypatch.setattr(landing, "read_landed", read_together)
+    report = landing.load_landed_feeds(spark, f"{scratch}/landed", f"{scratch}/raw", LOADED,
+                                       tables=[CENTER, "products"])
+    assert sorted(r["table_name"] for r in report.collect()) == [CENTER, "products"]
+
+
 def test_history_fills_after_an_empty_first_run(spark, scratch):
     schema = raw_schema(CENTER)
     histories.refresh_history(spark, spark.createDataFrame([], schema), "center_history", scratch)
