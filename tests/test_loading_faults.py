@@ -75,6 +75,17 @@ def test_feeds_load_side_by_side(spark, scratch, monkeypatch):
     assert sorted(r["table_name"] for r in report.collect()) == [CENTER, "products"]
 
 
+def test_new_files_of_all_feeds_are_taken_side_by_side(spark, scratch, monkeypatch):
+    started = []
+
+    class Query:
+        def awaitTermination(self):
+            assert started == ["products", CENTER]
+
+    monkeypatch.setattr(landing, "start_ingest", lambda *args: started.append(args[4]) or Query())
+    landing.ingest_new_files(spark, scratch, scratch, scratch, LOADED, tables=["products", CENTER])
+
+
 def test_history_fills_after_an_empty_first_run(spark, scratch):
     schema = raw_schema(CENTER)
     histories.refresh_history(spark, spark.createDataFrame([], schema), "center_history", scratch)
