@@ -25,15 +25,17 @@ class BoostedTrees:
             node = 2 * node + 1 + (rows[np.arange(len(rows)), features[node]] > cuts[node])
         return node
 
-    def fit(self, rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-        inner, mean = (1 << self.depth) - 1, np.clip(labels.mean(), 1e-3, 1 - 1e-3)
+    def fit(self, rows: np.ndarray, labels: np.ndarray, times: np.ndarray) -> BoostedTrees:
+        """Learn from ``rows``, each of which counts as often as ``times`` says."""
+        inner, mean = (1 << self.depth) - 1, np.clip(np.average(labels, weights=times), 1e-3, 1 - 1e-3)
         self.start = float(np.log(mean / (1 - mean)))
-        cuts = [np.unique(np.quantile(column, np.linspace(0, 1, CUTS + 1)[:-1])) for column in rows.T]
+        cuts = [np.unique(np.quantile(column, np.linspace(0, 1, CUTS + 1)[:-1], weights=times,
+                                      method="inverted_cdf")) for column in rows.T]
         binned = [np.searchsorted(c, column) for c, column in zip(cuts, rows.T, strict=True)]
         score = np.full(len(rows), self.start)
         for _ in range(self.trees):
             p = 1 / (1 + np.exp(-score))
-            pull, weight = labels - p, np.maximum(p * (1 - p), 1e-6)
+            pull, weight = times * (labels - p), times * np.maximum(p * (1 - p), 1e-6)
             features, chosen = np.zeros(inner, dtype=np.intp), np.full(inner, np.inf)
             node = np.zeros(len(rows), dtype=np.intp)
             for i in range(inner):

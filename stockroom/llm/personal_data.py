@@ -21,8 +21,6 @@ from stockroom.llm.batches import pieces, texts_of
 from stockroom.llm.boosting import BoostedTrees
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents whose proposals the trees learn from, at most about.
-FITTED_DOCS = 60_000
 # Share of accepted held-out spans that a threshold lets pass.
 PASSING = 0.98
 
@@ -142,17 +140,17 @@ class Redactor:
         return sorted(found, key=lambda span: (span[1], span[0], span[2]))
 
 
-def fit_redactor(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 fitted_docs: int = FITTED_DOCS) -> Redactor:
-    """Learn from the proposals in about ``fitted_docs`` documents at most, chosen by id.
+def fit_redactor(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Redactor:
+    """Learn from the proposals in all documents.
 
-    Only the proposals' features come to the driver. If the rules accept or refuse none
-    of them there is nothing to learn, and the redactor applies the rules alone.
+    Proposals with equal features are counted where they are, so the driver gets each format and
+    context once, however many documents have it. If the rules accept or refuse none of them
+    there is nothing to learn, and the redactor applies the rules alone.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            rows, labels, places = [], [], []
-            for text, place in zip(texts_of(piece, "text"), piece.column("place").to_pylist(), strict=True):
+            rows, labels, held = [], [], []
+            for text, out in zip(texts_of(piece, "text"), piece.column("held").to_pylist(), strict=True):
                 strict = set(strict_spans(text))
                 for span in proposals(text):
                     # Left out are parts of accepted spans, and what the rules would accept if it
@@ -161,24 +159,30 @@ def fit_redactor(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     if span in strict or not alone and all(span[2] <= a or span[1] >= b for _, a, b in strict):
                         rows.append([float(v) for v in describe(text, span)])
                         labels.append(span in strict)
-                        places.append(place)
+                        held.append(out)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_()),
-                 pa.array(places, pa.int64())], names=["features", "accepted", "place"])
+                 pa.array(held, pa.bool_())], names=["features", "accepted", "held"])
 
-    share = min(1.0, fitted_docs / max(docs.count(), 1))
-    place = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("personal")), F.lit(1 << 20))
-    sample = docs.filter(place < int(share * (1 << 20))).select((place % 5).alias("place"), docs[text_col].alias("text"))
-    known = sample.mapInArrow(gather, "features array<double>, accepted boolean, place long").toPandas()
-    held, labels = known["place"].to_numpy() == 0, known["accepted"].to_numpy(dtype=float)
-    if len(set(labels[~held])) < 2:
+    place = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("personal")), F.lit(5))
+    known = (docs.select((place == 0).alias("held"), docs[text_col].alias("text"))
+             .mapInArrow(gather, "features array<double>, accepted boolean, held boolean")
+             .groupBy("features", "accepted", "held").count().toPandas())
+    if known.empty:
         return Redactor()
     rows = np.array(known["features"].tolist())
-    trees = BoostedTrees().fit(rows[~held], labels[~held])
+    # In a fixed order, so that a rerun adds up to the same trees.
+    order = np.lexsort([known["held"], known["accepted"], *rows.T])
+    rows, held, labels, times = (rows[order], known["held"].to_numpy()[order],
+                                 known["accepted"].to_numpy(dtype=float)[order], known["count"].to_numpy()[order])
+    if len(set(labels[~held])) < 2:
+        return Redactor()
+    trees = BoostedTrees().fit(rows[~held], labels[~held], times[~held])
     rated, thresholds = trees.predict(rows), []
     for kind in range(len(KINDS)):
-        passing = rated[held & (labels > 0) & (rows[:, kind] > 0)]
-        thresholds.append(max(0.5, float(np.quantile(passing, 1 - PASSING, method="lower"))) if len(passing) else 0.9)
+        passing = held & (labels > 0) & (rows[:, kind] > 0)
+        thresholds.append(max(0.5, float(np.quantile(rated[passing], 1 - PASSING, weights=times[passing],
+                                                     method="inverted_cdf"))) if passing.any() else 0.9)
     return Redactor(trees, tuple(thresholds))
 
 

@@ -138,6 +138,18 @@ def test_trees_add_a_phone_number_before_a_card(spark, documents):
     assert personal_data.fit_redactor(docs.limit(0)).trees is None
 
 
+def test_trees_learn_from_all_documents(spark, monkeypatch):
+    # Made-up texts with one address that the rules accept and one that they refuse.
+    docs = spark.range(70_000).selectExpr("id AS doc_id", "'at 10.1.2.3 or 10.1.2.999' AS text")
+    learned = []
+    fit = personal_data.BoostedTrees.fit
+    monkeypatch.setattr(personal_data.BoostedTrees, "fit",
+                        lambda self, rows, labels, times: learned.append(times.sum()) or fit(self, rows, labels, times))
+    personal_data.fit_redactor(docs)
+    kept = docs.filter("pmod(xxhash64(string(doc_id), 'personal'), 5) > 0").count()
+    assert learned == [2 * kept]
+
+
 def test_digest_of_no_items(documents, spark):
     empty = spark.createDataFrame([], "item_id long, text string")
     row = decontamination.find_contamination(documents([(1, "a")]), empty).select(decontamination.items_digest()).first()
