@@ -36,50 +36,57 @@ BLOCK_CHARS = 8 << 20
 # Sets below this size are banded by their rarest shingles, which are no more than the bands
 # of registers would be.
 SMALL = 200
-# Texts, about, in which the frequency of shingles is estimated. It orders them; any order finds
-# all pairs, but rare shingles first propose the fewest.
-SAMPLED = 10_000
+# Counters for the frequency of shingles, which share them by their hash. Frequency orders the
+# shingles of a set; any order finds all pairs, but rare shingles first propose the fewest.
+COUNTER_BITS = 18
 # Standard deviations by which registers may underrate a pair that is still compared.
 LENIENCE = 5
 
 
-def _frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending shingles that several of the sampled texts hold, and in how many. The last is a stop."""
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def counters_of(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def is_small(size: int, percent: int) -> bool:
+    """Whether a set is banded by its rarest shingles. A small set's near copy can be a little larger than small."""
+    return 0 < percent * size <= 100 * SMALL
+
+
+def shingle_counts(texts: DataFrame, percent: int) -> np.ndarray:
+    """Each counter's number of shingles over the small sets of all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << COUNTER_BITS, np.int64)
         for piece in pieces(batches, "text", 2 << 20):
-            found = np.concatenate(shingle_sets(texts_of(piece, "text")))
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
+            small = [s for s in shingle_sets(texts_of(piece, "text")) if is_small(len(s), percent)]
+            if small:
+                held += np.bincount(counters_of(np.concatenate(small)), minlength=len(held))
+        used = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], names=["counter", "n"])
 
-    share = min(1.0, SAMPLED / max(texts.count(), 1))
-    drawn = F.pmod(F.xxhash64("id", F.lit("frequency")), F.lit(1 << 20)) < int(share * (1 << 20))
-    counts = (texts.filter(drawn).select("text").mapInArrow(split, "shingle long")
-              .groupBy("shingle").count().filter("count > 1").toArrow())
-    shingles = np.append(counts["shingle"].to_numpy().view(np.uint64), np.uint64((1 << 64) - 1))
-    order = np.argsort(shingles, kind="stable")
-    return shingles[order], np.append(counts["count"].to_numpy(), 0)[order]
+    found = (texts.select("text").mapInArrow(count, "counter long, n long")
+             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
-def rarest(shingles: np.ndarray, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def rarest(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
     """So many of a set's rarest shingles that two sets which agree by ``percent`` have one in common."""
-    known, counts = frequent
-    place = np.searchsorted(known, shingles)
-    count = np.where(known[place] == shingles, counts[place], 0)
     needed = len(shingles) - -(-percent * len(shingles) // 100) + 1
-    return shingles[np.lexsort((shingles, count))[:needed]].view(np.int64)
+    return shingles[np.lexsort((shingles, counts[counters_of(shingles)]))[:needed]].view(np.int64)
 
 
 def _sketches(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     """Per row: set size, digest of the shingle set, registers and band keys; null without words."""
     id_type = docs.schema[id_col].dataType.simpleString()
     series = hyperminhash.series_for(percent / 100)
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        _frequent_shingles(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))))
+    counts = docs.sparkSession.sparkContext.broadcast(
+        shingle_counts(docs.select(docs[text_col].alias("text")), percent))
 
     def keys_of(shingles: np.ndarray, banded: Iterator[np.ndarray]) -> np.ndarray | None:
         keys = [next(banded)] if len(shingles) >= SMALL else []
-        # A small set's near copy can be a little larger than small.
-        if 0 < percent * len(shingles) <= 100 * SMALL:
-            keys.append(rarest(shingles, percent, frequent.value))
+        if is_small(len(shingles), percent):
+            keys.append(rarest(shingles, percent, counts.value))
         return np.concatenate(keys) if keys else None
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,6 +55,11 @@ def sample_texts():
     return dict(enumerate(texts))
 
 
+def test_shingles_of_all_texts_are_counted(spark):
+    texts = spark.range(20_000).selectExpr("concat('one two three four w', id) AS text")
+    assert near_duplicates.shingle_counts(texts, 85).sum() == 20_000
+
+
 def test_groups_equal_pairwise_comparison(spark):
     texts = sample_texts()
     docs = spark.createDataFrame(
