@@ -26,6 +26,8 @@ from stockroom.llm.batches import pieces, texts_of
 # Tokens packed together in one task. A block of this size fills 256 sequences of
 # 4096, enough choice for balance, and takes a few megabytes.
 BLOCK_TOKENS = 1 << 20
+# Text split into words at once. Words as Python strings take many times the text's memory.
+PIECE_BYTES = 1 << 20
 CACHED_WORDS = 1_000_000
 CACHED_WORD_CHARS = 64
 
@@ -161,7 +163,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
             return out
 
         id_array_type = None
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             id_array_type = piece.column("id").type
             for doc_id, encoded in zip(piece.column("id").to_pylist(),
                                        encoder.encode(texts_of(piece, "text")), strict=True):

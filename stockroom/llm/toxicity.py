@@ -33,6 +33,8 @@ DISCOUNT = 3.5
 STEMS = (6, 5, 4)
 # A word needs this many documents, and a stem this many words, to count on its own.
 LEAST_SEEN = 4
+# Text split into words at once. Words as Python strings take many times the text's memory.
+PIECE_BYTES = 1 << 20
 CALIBRATION_DOCS = 20_000
 REMEMBERED_WORDS = 300_000
 
@@ -93,7 +95,7 @@ def logistic(x: np.ndarray) -> np.ndarray:
 def count_documents(labelled: DataFrame, label_col: str, text_col: str) -> DataFrame:
     """In how many ``toxic`` and ``ordinary`` documents each word occurs."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             counts: dict[str, list[int]] = {}
             for text, toxic in zip(texts_of(piece, "text"), piece.column("toxic").to_pylist(),
                                    strict=True):
@@ -161,7 +163,7 @@ def _figures(docs: DataFrame, id_col: str, text_col: str, model, extra: list) ->
     """Per row the two figures and the score; ``extra`` columns are carried along."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ratios = model.value
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             figures = ratios.figures(texts_of(piece, "text"))
             yield (piece.drop_columns(["text"]).append_column("mean", pa.array(figures[:, 0]))
                    .append_column("highest", pa.array(figures[:, 1]))
@@ -228,7 +230,7 @@ def drop_toxic(docs: DataFrame, model: WordRatios, text_col: str = "text") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, text_col):
+        for piece in pieces(batches, text_col, PIECE_BYTES):
             scores = shared.value.score(shared.value.figures(texts_of(piece, text_col)))
             yield piece.filter(pa.array(scores < 0.5))
 
