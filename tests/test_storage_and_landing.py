@@ -7,7 +7,9 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from stockroom.plans import inventory, refresh
 from stockroom.sources import landing, storage
 from stockroom.sources.schemas import raw_schema
 from tests.compare import normalize
@@ -127,3 +129,17 @@ def test_append_before_keeps_reruns_exact(spark, scratch):
                                       key_fixes_month=True, append_before="2024-03")
         got = spark.read.parquet(path).drop("month_part")
         assert normalize(got.collect()) == normalize(updates.collect())
+
+
+def test_ledger_keys_are_computed_where_rows_are_written(spark, scratch):
+    keys = inventory.ledger_keys()
+    rows = spark.createDataFrame([(dt.date(2026, 1, 31), 1, 5), (dt.date(2026, 2, 1), 1, 5), (dt.date(2026, 2, 1), 2, None)],
+                                 "dt date, product_id long, distribution_center_id long")
+    # Keys left empty are filled in all the same, as the given ones are not carried to the writers.
+    unkeyed = rows.select("dt", F.lit(None).cast("int").alias("dt_sk"), "product_id", "distribution_center_id",
+                          *[F.lit(None).cast("string").alias(k) for k in keys if k != "dt_sk"])
+    refresh.store_fact(unkeyed, "fct_inventory_snapshots", f"{scratch}/ledger")
+    stored = refresh.read_fact(spark, f"{scratch}/ledger")
+    assert stored.columns == unkeyed.columns
+    expected = rows.select("dt", "product_id", "distribution_center_id", *[c.alias(k) for k, c in keys.items()])
+    assert sorted(map(str, stored.select(expected.columns).collect())) == sorted(map(str, expected.collect()))
