@@ -39,6 +39,8 @@ SMALL = 200
 # Counters for the frequency of shingles, which share them by their hash. Frequency orders the
 # shingles of a set; any order finds all pairs, but rare shingles first propose the fewest.
 COUNTER_BITS = 18
+# Text hashed at once. The arrays behind it take up to a hundred times its memory.
+PIECE_BYTES = 512 << 10
 # Standard deviations by which registers may underrate a pair that is still compared.
 LENIENCE = 5
 
@@ -56,7 +58,7 @@ def shingle_counts(texts: DataFrame, percent: int) -> np.ndarray:
     """Each counter's number of shingles over the small sets of all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(1 << COUNTER_BITS, np.int64)
-        for piece in pieces(batches, "text", 2 << 20):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             small = [s for s in shingle_sets(texts_of(piece, "text")) if is_small(len(s), percent)]
             if small:
                 held += np.bincount(counters_of(np.concatenate(small)), minlength=len(held))
@@ -90,7 +92,7 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Data
         return np.concatenate(keys) if keys else None
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 2 << 20):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             sets = shingle_sets(texts_of(piece, "text"))
             sizes = np.array([len(s) for s in sets])
             rows = hyperminhash.registers(sets)
@@ -198,7 +200,7 @@ def _crowded_links(crowded: DataFrame, found: DataFrame, texts: DataFrame, perce
         F.greatest("block", "partner").alias("other"))
 
     def compare(rows: pa.Table) -> pa.Table:
-        sets = [s for piece in pieces(rows.to_batches(), "text", 1 << 20)
+        sets = [s for piece in pieces(rows.to_batches(), "text", PIECE_BYTES)
                 for s in shingle_sets(texts_of(piece, "text"))]
         component = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
         links = np.array(_joining_links(sets, component, percent), np.int64).reshape(-1, 2)
@@ -234,7 +236,7 @@ def _promising(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataF
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets share at least ``percent`` of their union."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text_a", 1 << 20):
+        for piece in pieces(batches, "text_a", PIECE_BYTES):
             ones, others = (shingle_sets(texts_of(piece, c)) for c in ("text_a", "text_b"))
             linked = []
             for one, other in zip(ones, others, strict=True):

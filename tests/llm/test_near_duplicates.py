@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stockroom.llm import hyperminhash, near_duplicates, shingles
+from stockroom.llm.batches import pieces, texts_of
 from stockroom.llm.components import components
 
 
@@ -168,3 +171,14 @@ def test_shingles_of_texts_processed_together():
         assert found.tolist() == shingles.shingle_sets([text])[0].tolist()
     assert together[0].tolist() == together[2].tolist()
     assert together[3].tolist() != together[4].tolist()
+
+
+def test_hashing_memory_does_not_follow_the_batch():
+    # Made-up text of 4 MB in one batch.
+    batch = pa.record_batch({"text": [" ".join(f"w{i}x{j}" for j in range(1000)) for i in range(500)]})
+    tracemalloc.start()
+    for piece in pieces([batch], "text", near_duplicates.PIECE_BYTES):
+        shingles.shingle_sets(texts_of(piece, "text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
