@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from stockroom.operators.current import latest_rows
+from pyspark.sql import functions as F
+
+from stockroom.operators.current import PLACE, latest_rows
+from stockroom.sources.keyed import bucket_of
 
 SCHEMA = "id long, name string, _batched_at timestamp_ntz, _file_source string"
 MONDAY, TUESDAY = dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 6)
@@ -25,3 +28,11 @@ def test_join_on_the_key_needs_no_further_shuffle(spark):
     others = latest_rows(rows.filter("name <> 'c'"), "id").select("id")
     plan = names.join(others, "id", "left_anti")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_rows_dealt_by_place_are_shuffled_once(spark):
+    rows = spark.createDataFrame([(1, "a", MONDAY, "a"), (1, "b", TUESDAY, "a"), (2, "c", MONDAY, "a")], SCHEMA)
+    current = latest_rows(rows.withColumn(PLACE, bucket_of("id", 16)).repartition(PLACE), "id")
+    assert {r.name for r in current.collect()} == {"b", "c"} and current.columns == rows.columns
+    plan = current._jdf.queryExecution().sparkPlan().toString()
+    assert current.select(F.col("id"))._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1, plan
